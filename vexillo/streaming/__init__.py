@@ -1 +1,23 @@
 """Structured Streaming jobs over arriving delivered lines."""
+
+from vexillo.streaming.jobs import (
+    distinct_lines,
+    line_stream,
+    read_appended,
+    read_upserts,
+    start_color_counts,
+    start_ingest,
+    start_landmass_counts,
+    start_population_by_country,
+)
+
+__all__ = [
+    "distinct_lines",
+    "line_stream",
+    "read_appended",
+    "read_upserts",
+    "start_color_counts",
+    "start_ingest",
+    "start_landmass_counts",
+    "start_population_by_country",
+]
