@@ -24,6 +24,7 @@ from vexillo.schema import CODE_RANGES, FIELD_NAMES, INT_POSITIONS, TEXT_POSITIO
 REASONS = ("field_count", "empty_name", "bad_integer", "unknown_code")
 
 FIELD_COUNT = len(FIELD_NAMES)
+INT_MIN, INT_MAX = -(2**31), 2**31 - 1
 
 # Layout of a 30-field line with well-formed integers: a name, 16 integers,
 # the main hue, 10 integers and the two corner colours. A sign is optional;
@@ -52,9 +53,11 @@ def _clearly_valid_pattern() -> str:
 CLEARLY_VALID = _clearly_valid_pattern()
 
 
-def typed_fields(line: Column) -> dict[str, Column]:
-    """The 30 fields of a line by name: text as written, integers as int (null when not one)."""
-    fields = F.split(line, ",", -1)
+_FIELDS = "_fields"
+
+
+def typed_fields(fields: Column) -> dict[str, Column]:
+    """The 30 fields by name from a split line: text as written, integers as int (null when not one)."""
     out = {}
     for pos, name in enumerate(FIELD_NAMES):
         raw = F.get(fields, pos)
@@ -62,16 +65,21 @@ def typed_fields(line: Column) -> dict[str, Column]:
     return out
 
 
-def rejection_reason(line: Column) -> Column:
-    """The first rule a line breaks, or null for a valid line."""
-    fields = F.split(line, ",", -1)
-    # One lambda over the integer positions keeps the expression small, which
-    # matters to the optimizer's constraint inference on wide projections.
-    positions = F.array(*[F.lit(p) for p in INT_POSITIONS])
-    out_of_range = F.exists(positions, lambda p: F.get(fields, p).try_cast("int").isNull())
+def rejection_reason(line: Column, fields: Column) -> Column:
+    """The first rule a line breaks, or null for a valid line; ``fields`` is the line split at commas."""
+    # The checks read the fields as bigint, while the typed columns are int
+    # casts: the optimizer's constraint inference substitutes every alias it
+    # finds inside a filter, and sharing the 26 cast expressions with it would
+    # multiply the constraints beyond memory. concat is null as soon as one
+    # part is, so the range check stays one compact, code-generated expression.
+    def as_long(pos: int) -> Column:
+        return F.get(fields, pos).try_cast("bigint")
+
+    in_range = [F.when(as_long(p).between(INT_MIN, INT_MAX), F.lit("")) for p in INT_POSITIONS]
+    out_of_range = F.concat(*in_range).isNull()
     bad_code = reduce(
         lambda a, b: a | b,
-        [~F.get(fields, FIELD_NAMES.index(c)).try_cast("int").between(lo, hi) for c, (lo, hi) in CODE_RANGES.items()],
+        [~as_long(FIELD_NAMES.index(c)).between(lo, hi) for c, (lo, hi) in CODE_RANGES.items()],
     )
     precise = (
         F.when(F.size(fields) != FIELD_COUNT, F.lit(REASONS[0]))
@@ -86,13 +94,15 @@ def parse_lines(df: DataFrame, line: str = "line", keep: tuple[str, ...] = ()) -
     """Adds ``reason`` (null for a valid line) and the 30 typed fields.
 
     ``keep`` lists the other input columns to carry along. Field values of an
-    invalid line are not meaningful and should not be used.
+    invalid line are not meaningful and should not be used. The line is split
+    once into its own column, which the typed fields then read.
     """
-    text = F.col(line)
-    typed = typed_fields(text)
-    return df.select(
+    split = df.select(*keep, F.col(line), F.split(F.col(line), ",", -1).alias(_FIELDS))
+    fields = F.col(_FIELDS)
+    typed = typed_fields(fields)
+    return split.select(
         *keep,
-        text.alias(line),
-        rejection_reason(text).alias("reason"),
+        F.col(line),
+        rejection_reason(F.col(line), fields).alias("reason"),
         *[typed[n].alias(n) for n in FIELD_NAMES],
     )

@@ -31,11 +31,14 @@ def valid_records(lines: DataFrame, columns: Sequence[str] = FIELD_NAMES, dedupe
     """Typed records of the valid lines, each (file, offset) once, with the chosen fields.
 
     Validation and projection happen before copies are removed, so only the
-    key and the chosen fields cross the shuffle. ``dedupe=False`` suits input
-    known to hold no copies, such as lines read straight from text files.
+    key and the chosen fields cross the shuffle. Copies agree in every
+    column, so removing repeated rows is removing repeated keys; a plain
+    distinct plans as a hash aggregate, where keeping the first row per key
+    would need a sort. ``dedupe=False`` suits input known to hold no copies,
+    such as lines read straight from text files.
     """
     parsed = classified_lines(lines).where(F.col("reason").isNull()).select(*KEY, *columns)
-    return parsed.dropDuplicates(list(KEY)) if dedupe else parsed
+    return parsed.distinct() if dedupe else parsed
 
 
 def flag_ingest(lines: DataFrame) -> DataFrame:
@@ -46,7 +49,7 @@ def flag_ingest(lines: DataFrame) -> DataFrame:
 def flag_quarantine(lines: DataFrame) -> DataFrame:
     """One row per invalid delivered line: file, offset, the line as delivered and the first rule broken."""
     bad = classified_lines(lines).where(F.col("reason").isNotNull()).select(*KEY, "line", "reason")
-    return bad.dropDuplicates(list(KEY))
+    return bad.distinct()
 
 
 def ingest_audit_by_file(lines: DataFrame) -> DataFrame:
@@ -58,7 +61,7 @@ def ingest_audit_by_file(lines: DataFrame) -> DataFrame:
     per_line = (
         classified_lines(lines)
         .select(*KEY, "arrived_at", F.col("reason").isNull().alias("_valid"))
-        .dropDuplicates(list(KEY))
+        .distinct()
     )
     return per_line.groupBy("file").agg(
         F.min("arrived_at").alias("arrived_at"),

@@ -37,15 +37,17 @@ def design_features(flags: DataFrame) -> DataFrame:
     )
 
 
-def religion_pipeline(trees: int = 40, depth: int = 8, seed: int = 7) -> Pipeline:
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in DESIGN_WORDS]
+def religion_pipeline(trees: int = 20, depth: int = 8, seed: int = 7) -> Pipeline:
+    indexer = StringIndexer(
+        inputCols=list(DESIGN_WORDS), outputCols=[f"{c}_idx" for c in DESIGN_WORDS], handleInvalid="keep"
+    )
     assembler = VectorAssembler(
         inputCols=[*DESIGN_COUNTS, *[f"{c}_idx" for c in DESIGN_WORDS]], outputCol="features"
     )
     forest = RandomForestClassifier(
         labelCol="label", featuresCol="features", numTrees=trees, maxDepth=depth, seed=seed, maxBins=64
     )
-    return Pipeline(stages=[*indexers, assembler, forest])
+    return Pipeline(stages=[indexer, assembler, forest])
 
 
 def religion_from_design(flags: DataFrame, held_out: float = 0.2, seed: int = 7) -> DataFrame:

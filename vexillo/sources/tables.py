@@ -14,9 +14,22 @@ def read_flags(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "flags")
 
 
+def spread_narrow_scan(df: DataFrame) -> DataFrame:
+    """Spreads a scan that yields fewer partitions than the cluster has cores.
+
+    Validating lines is CPU-bound, so a table stored as one large file (one
+    scan task) would leave the other cores idle. A scan that is already wide
+    enough, as any large table is, is returned unchanged and never shuffled.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_flag_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Delivered lines: file, offset, arrived_at, line."""
-    return read_table(spark, folder, "flag_lines")
+    return spread_narrow_scan(read_table(spark, folder, "flag_lines"))
 
 
 def read_code_lists(spark: SparkSession, folder: str) -> DataFrame:
