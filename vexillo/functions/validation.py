@@ -13,9 +13,7 @@ check runs only for the lines it does not accept.
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vexillo.schema import CODE_RANGES, FIELD_NAMES, INT_POSITIONS, TEXT_POSITIONS
@@ -56,38 +54,41 @@ CLEARLY_VALID = _clearly_valid_pattern()
 _FIELDS = "_fields"
 
 
-def typed_fields(fields: Column) -> dict[str, Column]:
-    """The 30 fields by name from a split line: text as written, integers as int (null when not one)."""
-    out = {}
-    for pos, name in enumerate(FIELD_NAMES):
-        raw = F.get(fields, pos)
-        out[name] = raw.try_cast("int") if pos in INT_POSITIONS else raw
-    return out
-
-
-def rejection_reason(line: Column, fields: Column) -> Column:
-    """The first rule a line breaks, or null for a valid line; ``fields`` is the line split at commas."""
-    # The checks read the fields as bigint, while the typed columns are int
-    # casts: the optimizer's constraint inference substitutes every alias it
-    # finds inside a filter, and sharing the 26 cast expressions with it would
-    # multiply the constraints beyond memory. concat is null as soon as one
-    # part is, so the range check stays one compact, code-generated expression.
-    def as_long(pos: int) -> Column:
-        return F.get(fields, pos).try_cast("bigint")
-
-    in_range = [F.when(as_long(p).between(INT_MIN, INT_MAX), F.lit("")) for p in INT_POSITIONS]
-    out_of_range = F.concat(*in_range).isNull()
-    bad_code = reduce(
-        lambda a, b: a | b,
-        [~as_long(FIELD_NAMES.index(c)).between(lo, hi) for c, (lo, hi) in CODE_RANGES.items()],
+def _field(pos: int) -> str:
+    return f"get({_FIELDS}, {pos})"
+
+
+def typed_field_sql() -> list[str]:
+    """SQL for the 30 fields by name from the split line: text as written, integers as int."""
+    return [
+        (f"try_cast({_field(pos)} AS INT)" if pos in INT_POSITIONS else _field(pos)) + f" AS `{name}`"
+        for pos, name in enumerate(FIELD_NAMES)
+    ]
+
+
+def rejection_reason_sql(line: str) -> str:
+    """SQL for the first rule a line breaks, or null for a valid line.
+
+    The checks read the fields as bigint, while the typed columns are int
+    casts: the optimizer's constraint inference substitutes every alias it
+    finds inside a filter, and sharing the 26 cast expressions with it would
+    multiply the constraints beyond memory. concat is null as soon as one
+    part is, so the range check stays one compact, code-generated expression.
+    """
+    def as_long(pos: int) -> str:
+        return f"try_cast({_field(pos)} AS BIGINT)"
+
+    in_range = ", ".join(f"CASE WHEN {as_long(p)} BETWEEN {INT_MIN} AND {INT_MAX} THEN '' END" for p in INT_POSITIONS)
+    bad_code = " OR ".join(
+        f"NOT ({as_long(FIELD_NAMES.index(c))} BETWEEN {lo} AND {hi})" for c, (lo, hi) in CODE_RANGES.items()
     )
-    precise = (
-        F.when(F.size(fields) != FIELD_COUNT, F.lit(REASONS[0]))
-        .when(F.get(fields, 0) == "", F.lit(REASONS[1]))
-        .when(~line.rlike(INTEGER_LAYOUT) | out_of_range, F.lit(REASONS[2]))
-        .when(bad_code, F.lit(REASONS[3]))
+    return (
+        f"CASE WHEN `{line}` RLIKE r'{CLEARLY_VALID}' THEN CAST(NULL AS STRING)"
+        f" WHEN size({_FIELDS}) <> {FIELD_COUNT} THEN '{REASONS[0]}'"
+        f" WHEN {_field(0)} = '' THEN '{REASONS[1]}'"
+        f" WHEN NOT (`{line}` RLIKE r'{INTEGER_LAYOUT}') OR concat({in_range}) IS NULL THEN '{REASONS[2]}'"
+        f" WHEN {bad_code} THEN '{REASONS[3]}' END"
     )
-    return F.when(line.rlike(CLEARLY_VALID), F.lit(None).cast("string")).otherwise(precise)
 
 
 def parse_lines(df: DataFrame, line: str = "line", keep: tuple[str, ...] = ()) -> DataFrame:
@@ -95,14 +96,14 @@ def parse_lines(df: DataFrame, line: str = "line", keep: tuple[str, ...] = ()) -
 
     ``keep`` lists the other input columns to carry along. Field values of an
     invalid line are not meaningful and should not be used. The line is split
-    once into its own column, which the typed fields then read.
+    once into its own column, which the checks and typed fields then read.
+    The expressions are written as SQL text, which builds the plan in a few
+    calls instead of hundreds.
     """
     split = df.select(*keep, F.col(line), F.split(F.col(line), ",", -1).alias(_FIELDS))
-    fields = F.col(_FIELDS)
-    typed = typed_fields(fields)
-    return split.select(
-        *keep,
-        F.col(line),
-        rejection_reason(F.col(line), fields).alias("reason"),
-        *[typed[n].alias(n) for n in FIELD_NAMES],
+    return split.selectExpr(
+        *[f"`{k}`" for k in keep],
+        f"`{line}`",
+        f"{rejection_reason_sql(line)} AS reason",
+        *typed_field_sql(),
     )

@@ -27,17 +27,29 @@ def classified_lines(lines: DataFrame) -> DataFrame:
     return parse_lines(lines, "line", keep=("file", "offset", "arrived_at"))
 
 
+def by_line(lines: DataFrame) -> DataFrame:
+    """Hash-partitions delivered rows on (file, offset), so the copies of a line meet in one task.
+
+    This is the one shuffle of copy removal. It happens before validation:
+    raw lines are no wider than typed records, the key hashes evenly even
+    when one file or name is very large, and a table stored as a few large
+    files is spread over all cores for the CPU-heavy parsing that follows.
+    Every later ``distinct`` that keeps file and offset is then satisfied
+    by this partitioning and plans without another exchange.
+    """
+    return lines.repartition(*KEY)
+
+
 def valid_records(lines: DataFrame, columns: Sequence[str] = FIELD_NAMES, dedupe: bool = True) -> DataFrame:
     """Typed records of the valid lines, each (file, offset) once, with the chosen fields.
 
-    Validation and projection happen before copies are removed, so only the
-    key and the chosen fields cross the shuffle. Copies agree in every
-    column, so removing repeated rows is removing repeated keys; a plain
-    distinct plans as a hash aggregate, where keeping the first row per key
-    would need a sort. ``dedupe=False`` suits input known to hold no copies,
-    such as lines read straight from text files.
+    Copies agree in every column, so removing repeated rows is removing
+    repeated keys; a plain distinct plans as a hash aggregate, where keeping
+    the first row per key would need a sort. ``dedupe=False`` suits input
+    known to hold no copies, such as lines read straight from text files.
     """
-    parsed = classified_lines(lines).where(F.col("reason").isNull()).select(*KEY, *columns)
+    source = by_line(lines) if dedupe else lines
+    parsed = classified_lines(source).where(F.col("reason").isNull()).select(*KEY, *columns)
     return parsed.distinct() if dedupe else parsed
 
 
@@ -48,7 +60,7 @@ def flag_ingest(lines: DataFrame) -> DataFrame:
 
 def flag_quarantine(lines: DataFrame) -> DataFrame:
     """One row per invalid delivered line: file, offset, the line as delivered and the first rule broken."""
-    bad = classified_lines(lines).where(F.col("reason").isNotNull()).select(*KEY, "line", "reason")
+    bad = classified_lines(by_line(lines)).where(F.col("reason").isNotNull()).select(*KEY, "line", "reason")
     return bad.distinct()
 
 
@@ -59,7 +71,7 @@ def ingest_audit_by_file(lines: DataFrame) -> DataFrame:
     combine map-side, so a very large file does not land in one task.
     """
     per_line = (
-        classified_lines(lines)
+        classified_lines(by_line(lines))
         .select(*KEY, "arrived_at", F.col("reason").isNull().alias("_valid"))
         .distinct()
     )
