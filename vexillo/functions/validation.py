@@ -95,12 +95,16 @@ def parse_lines(df: DataFrame, line: str = "line", keep: tuple[str, ...] = ()) -
     """Adds ``reason`` (null for a valid line) and the 30 typed fields.
 
     ``keep`` lists the other input columns to carry along. Field values of an
-    invalid line are not meaningful and should not be used. The line is split
-    once into its own column, which the checks and typed fields then read.
-    The expressions are written as SQL text, which builds the plan in a few
-    calls instead of hundreds.
+    invalid line are not meaningful and should not be used.
+
+    The split line becomes a real column through a one-element explode, so
+    the checks and typed fields read it instead of splitting the line again
+    for every field, and a filter on ``reason`` stays where the split is
+    (after any repartitioning, on all cores) rather than being pushed into a
+    possibly narrow scan. The expressions are written as SQL text, which
+    builds the plan in a few calls instead of hundreds.
     """
-    split = df.select(*keep, F.col(line), F.split(F.col(line), ",", -1).alias(_FIELDS))
+    split = df.select(*keep, F.col(line), F.explode(F.array(F.split(F.col(line), ",", -1))).alias(_FIELDS))
     return split.selectExpr(
         *[f"`{k}`" for k in keep],
         f"`{line}`",

@@ -170,56 +170,57 @@ def approx_name_heavy_hitters(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # Reports over the valid delivered lines.
-def _records(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.report_records(read_flag_lines(spark, folder))
+def _records(spark: SparkSession, folder: str, report: str | None = None) -> DataFrame:
+    columns = reports.REPORT_FIELDS[report] if report else reports.REPORT_COLUMNS
+    return reports.report_records(read_flag_lines(spark, folder), columns=columns)
 
 
 def landmass_report(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.landmass_report(_records(spark, folder))
+    return reports.landmass_report(_records(spark, folder, "landmass_report"))
 
 
 def bars_stripes_report(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.bars_stripes_report(_records(spark, folder))
+    return reports.bars_stripes_report(_records(spark, folder, "bars_stripes_report"))
 
 
 def icon_report(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.icon_report(_records(spark, folder))
+    return reports.icon_report(_records(spark, folder, "icon_report"))
 
 
 def corner_colour_report(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.corner_colour_report(_records(spark, folder))
+    return reports.corner_colour_report(_records(spark, folder, "corner_colour_report"))
 
 
 def zone_report(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.zone_report(_records(spark, folder))
+    return reports.zone_report(_records(spark, folder, "zone_report"))
 
 
 def largest_area_report(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.largest_area_report(_records(spark, folder))
+    return reports.largest_area_report(_records(spark, folder, "largest_area_report"))
 
 
 def least_populous_report(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.least_populous_report(_records(spark, folder))
+    return reports.least_populous_report(_records(spark, folder, "least_populous_report"))
 
 
 def language_report(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.language_report(_records(spark, folder))
+    return reports.language_report(_records(spark, folder, "language_report"))
 
 
 def colour_report(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.colour_report(_records(spark, folder))
+    return reports.colour_report(_records(spark, folder, "colour_report"))
 
 
 def circle_report(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.circle_report(_records(spark, folder))
+    return reports.circle_report(_records(spark, folder, "circle_report"))
 
 
 def icon_text_report(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.icon_text_report(_records(spark, folder))
+    return reports.icon_text_report(_records(spark, folder, "icon_text_report"))
 
 
 def population_report(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.population_report(_records(spark, folder))
+    return reports.population_report(_records(spark, folder, "population_report"))
 
 
 def all_reports(spark: SparkSession, folder: str) -> DataFrame:

@@ -174,9 +174,26 @@ REPORTS: dict[str, Callable[[DataFrame], DataFrame]] = {
 }
 
 
-def report_records(lines: DataFrame, dedupe: bool = True) -> DataFrame:
-    """The valid records with the fields the reports read."""
-    return valid_records(lines, REPORT_COLUMNS, dedupe=dedupe)
+# The fields each report reads; fewer fields make copy removal cheaper.
+REPORT_FIELDS = {
+    "landmass_report": ("landmass",),
+    "bars_stripes_report": ("name", "bars", "stripes"),
+    "icon_report": ("name", "icon"),
+    "corner_colour_report": ("name", "topleft", "botright"),
+    "zone_report": ("zone",),
+    "largest_area_report": ("name", "zone", "area"),
+    "least_populous_report": ("name", "landmass", "population"),
+    "language_report": ("language",),
+    "colour_report": COLOURS,
+    "circle_report": ("name", "circles"),
+    "icon_text_report": ("name", "icon", "text"),
+    "population_report": ("name", "population"),
+}
+
+
+def report_records(lines: DataFrame, dedupe: bool = True, columns=REPORT_COLUMNS) -> DataFrame:
+    """The valid records with the given fields (by default, every field any report reads)."""
+    return valid_records(lines, columns, dedupe=dedupe)
 
 
 def all_reports(records: DataFrame) -> DataFrame:
@@ -210,7 +227,7 @@ def run_report(
 ) -> DataFrame:
     """Reads delivered comma-separated text, writes one report into a new folder, returns its lines."""
     _refuse_existing(spark, [output_dir])
-    records = report_records(read_delivered_text(spark, input_path), dedupe=False)
+    records = report_records(read_delivered_text(spark, input_path), dedupe=False, columns=REPORT_FIELDS[report])
     lines = REPORTS[report](records, **params)
     write_lines(lines, output_dir, single_file)
     return lines
@@ -232,7 +249,7 @@ def run_all_reports(spark: SparkSession, input_path: str, output_root: str, sing
 def report_from_table(spark: SparkSession, lines_path: str, report: str, **params) -> DataFrame:
     """One report's lines from a delivered-lines Parquet table (copies removed on (file, offset))."""
     lines = spark.read.parquet(lines_path)
-    return REPORTS[report](report_records(lines), **params)
+    return REPORTS[report](report_records(lines, columns=REPORT_FIELDS[report]), **params)
 
 
 def _labels_sql(labels) -> str:
