@@ -36,21 +36,43 @@ def line_stream(spark: SparkSession, source: str, files_per_batch: int | None =
 
 
 def distinct_lines(lines: DataFrame, dedupe_window: str = "2 days") -> DataFrame:
-    """Classified lines, each (file, offset) once; state is bounded by the window."""
-    parsed = parse_lines(lines, "line", keep=("file", "offset", "arrived_at"))
-    return parsed.withWatermark("arrived_at", dedupe_window).dropDuplicatesWithinWatermark(["file", "offset"])
+    """Classified lines, each (file, offset) once; state is bounded by the window.
+
+    Lines are hash-partitioned on (file, offset) before parsing, so a large
+    arriving file is parsed on every core, and the dedupe state, which is
+    partitioned on the same key, needs no further exchange.
+    """
+    keyed = lines.withWatermark("arrived_at", dedupe_window).repartition("file", "offset")
+    parsed = parse_lines(keyed, "line", keep=("file", "offset", "arrived_at"))
+    return parsed.dropDuplicatesWithinWatermark(["file", "offset"])
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{BATCH}={batch_id}")
 
 
-def _start(frame: DataFrame, handle, checkpoint: str, mode: str, once: bool, name: str | None) -> StreamingQuery:
+def _start(
+    frame: DataFrame, handle, checkpoint: str, mode: str, once: bool, state_partitions: int | None
+) -> StreamingQuery:
+    """Starts a foreachBatch query.
+
+    ``state_partitions`` sets how many partitions the stateful operators use.
+    A query fixes that number in its checkpoint on first start and keeps it
+    across restarts; size it to the stream's volume (each partition is a
+    state store that every micro-batch loads and commits). ``None`` takes
+    the session's shuffle partitions.
+    """
     writer = frame.writeStream.outputMode(mode).foreachBatch(handle).option("checkpointLocation", checkpoint)
-    if name:
-        writer = writer.queryName(name)
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    if state_partitions is None:
+        return writer.start()
+    conf = frame.sparkSession.conf
+    previous = conf.get("spark.sql.shuffle.partitions")
+    conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        return writer.start()  # the query copies the session settings when it starts
+    finally:
+        conf.set("spark.sql.shuffle.partitions", previous)
 
 
 def start_ingest(
@@ -60,6 +82,7 @@ def start_ingest(
     checkpoint: str,
     once: bool = False,
     dedupe_window: str = "2 days",
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Appends typed records and quarantined lines as files arrive.
 
@@ -78,46 +101,63 @@ def start_ingest(
         )
         batch.unpersist()
 
-    return _start(distinct, handle, checkpoint, "append", once, None)
+    return _start(distinct, handle, checkpoint, "append", once, state_partitions)
 
 
 def _valid(lines: DataFrame, dedupe_window: str) -> DataFrame:
     return distinct_lines(lines, dedupe_window).where(F.col("reason").isNull())
 
 
-def _start_upserts(frame: DataFrame, path: str, checkpoint: str, once: bool) -> StreamingQuery:
+def _start_upserts(
+    frame: DataFrame, path: str, checkpoint: str, once: bool, state_partitions: int | None
+) -> StreamingQuery:
     def handle(batch: DataFrame, batch_id: int) -> None:
         _write_batch(batch, path, batch_id)
 
-    return _start(frame, handle, checkpoint, "update", once, None)
+    return _start(frame, handle, checkpoint, "update", once, state_partitions)
 
 
 def start_landmass_counts(
-    lines: DataFrame, result_path: str, checkpoint: str, once: bool = False, dedupe_window: str = "2 days"
+    lines: DataFrame,
+    result_path: str,
+    checkpoint: str,
+    once: bool = False,
+    dedupe_window: str = "2 days",
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Running valid lines per landmass label (as the landmass report labels them)."""
     label = decode("landmass", LANDMASS_LABELS_AS_REPORTED, "landmass").alias("landmass_name")
     counts = _valid(lines, dedupe_window).groupBy(label).agg(F.count(F.lit(1)).alias("n"))
-    return _start_upserts(counts, result_path, checkpoint, once)
+    return _start_upserts(counts, result_path, checkpoint, once, state_partitions)
 
 
 def start_color_counts(
-    lines: DataFrame, result_path: str, checkpoint: str, once: bool = False, dedupe_window: str = "2 days"
+    lines: DataFrame,
+    result_path: str,
+    checkpoint: str,
+    once: bool = False,
+    dedupe_window: str = "2 days",
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Running valid lines with each colour field exactly 1 (one row per colour)."""
     flagged = _valid(lines, dedupe_window).select(
         F.explode(F.array(*[F.when(F.col(c) == 1, F.lit(c)) for c in COLOURS])).alias("color")
     )
     counts = flagged.where(F.col("color").isNotNull()).groupBy("color").agg(F.count(F.lit(1)).alias("n"))
-    return _start_upserts(counts, result_path, checkpoint, once)
+    return _start_upserts(counts, result_path, checkpoint, once, state_partitions)
 
 
 def start_population_by_country(
-    lines: DataFrame, result_path: str, checkpoint: str, once: bool = False, dedupe_window: str = "2 days"
+    lines: DataFrame,
+    result_path: str,
+    checkpoint: str,
+    once: bool = False,
+    dedupe_window: str = "2 days",
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Per name, the greatest population seen so far; only changed names are written per batch."""
     best = _valid(lines, dedupe_window).groupBy("name").agg(F.max("population").alias("population"))
-    return _start_upserts(best, result_path, checkpoint, once)
+    return _start_upserts(best, result_path, checkpoint, once, state_partitions)
 
 
 def read_appended(spark: SparkSession, path: str) -> DataFrame:
