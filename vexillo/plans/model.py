@@ -37,7 +37,7 @@ def design_features(flags: DataFrame) -> DataFrame:
     )
 
 
-def religion_pipeline(trees: int = 20, depth: int = 8, seed: int = 7) -> Pipeline:
+def religion_pipeline(trees: int = 12, depth: int = 6, seed: int = 7) -> Pipeline:
     indexer = StringIndexer(
         inputCols=list(DESIGN_WORDS), outputCols=[f"{c}_idx" for c in DESIGN_WORDS], handleInvalid="keep"
     )
