@@ -46,3 +46,11 @@ def test_no_python_evaluation(spark, folder, job):
 
 def test_line_jobs_read_only_what_they_use(spark, folder):
     assert "ReadSchema: struct<file:string,offset:bigint,line:string>" in plan(jobs.flag_ingest(spark, folder))
+
+
+def test_lines_are_validated_after_one_keyed_exchange(spark, folder):
+    text = plan(jobs.zone_report(spark, folder))
+    keyed = text.index("Exchange hashpartitioning(file")
+    assert text.index("Generate explode") < keyed
+    assert text.count("hashpartitioning(file") == 1
+    assert "SortAggregate" not in text
