@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vexillo.plans import analyses, ingest, reports
+from vexillo.plans import analyses, deliveries, ingest, reports
 from vexillo.plans.model import religion_from_design as _religion_from_design
 from vexillo.sources import read_code_lists, read_flag_lines, read_flags
 
@@ -225,3 +225,16 @@ def population_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def all_reports(spark: SparkSession, folder: str) -> DataFrame:
     return reports.all_reports(_records(spark, folder))
+
+
+# Delivery quality.
+def file_arrival_delays(spark: SparkSession, folder: str) -> DataFrame:
+    return deliveries.file_arrival_delays(read_flag_lines(spark, folder))
+
+
+def resent_file_changes(spark: SparkSession, folder: str) -> DataFrame:
+    return deliveries.resent_file_changes(read_flag_lines(spark, folder))
+
+
+def colour_word_variants(spark: SparkSession, folder: str) -> DataFrame:
+    return deliveries.colour_word_variants(read_flags(spark, folder))
