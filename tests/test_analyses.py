@@ -189,3 +189,9 @@ def test_labels_from_code_lists(spark, flags):
     missing = code_lists.where(~((F.col("list_name") == "zone") & (F.col("code") == 4)))
     with pytest.raises((PySparkException, Py4JJavaError)):
         analyses.flags_labelled(flags, missing).collect()
+
+
+def test_zone_with_only_zero_areas_gives_its_first_name(spark):
+    lines = [SEVEN[i].replace(",900,", ",0,").replace(",20,", ",0,") for i in (0, 1, 5)]
+    flags = as_flags(spark, lines)
+    assert ordered(analyses.largest_area_in_zone(flags)) == [("Alder", 0)]

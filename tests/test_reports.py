@@ -109,3 +109,13 @@ def test_all_reports_holds_every_report(records):
     everything = reports.all_reports(records)
     for name in REPORTS:
         assert texts(everything.where(everything.report == name).drop("report")) == EXPECTED[name]
+
+
+def test_write_tsv_keeps_spaces_and_refuses_existing(spark, scratch):
+    from vexillo.sources import write_tsv
+
+    df = spark.createDataFrame([("Total Count: ", 3, None), ("b", 4, "x")], "a string, n int, c string")
+    write_tsv(df.orderBy("n"), f"{scratch}/tsv", single_file=True)
+    assert _written(f"{scratch}/tsv") == ["Total Count: \t3\t", "b\t4\tx"]
+    with pytest.raises(Exception):
+        write_tsv(df, f"{scratch}/tsv")

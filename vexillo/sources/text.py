@@ -42,3 +42,18 @@ def write_lines(report: DataFrame, path: str, single_file: bool = False) -> None
     if single_file:
         ordered = ordered.coalesce(1)
     ordered.write.mode("errorifexists").text(path)
+
+
+def write_tsv(df: DataFrame, path: str, single_file: bool = False) -> None:
+    """Writes any DataFrame as tab-separated text lines without a header into a new folder.
+
+    Values print as Spark casts them to text; a null prints as an empty
+    field. Row order is the DataFrame's order. The text writer keeps
+    trailing spaces, which a CSV writer would trim. An existing folder is
+    refused.
+    """
+    line = F.concat_ws("\t", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in df.columns])
+    out = df.select(line.alias("value"))
+    if single_file:
+        out = out.coalesce(1)
+    out.write.mode("errorifexists").text(path)
