@@ -97,3 +97,16 @@ def test_audit_and_reason_counts_agree(spark):
     reasons = {r["reason"]: (r["lines"], r["files"]) for r in ingest.quarantine_counts_by_reason(table).collect()}
     assert reasons["field_count"][1] == 2
     assert sum(n for n, _ in reasons.values()) == ingest.flag_quarantine(table).count()
+
+
+def test_write_ingest_writes_records_next_to_the_quarantine(spark, scratch):
+    line = record(name="Twin")
+    table = lines_table(spark, [line for line, _ in CASES] + [line])
+    copies = table.unionByName(table.limit(3))
+    written = ingest.write_ingest(copies, f"{scratch}/records", f"{scratch}/quarantine")
+    assert written == (ingest.flag_ingest(copies).count(), ingest.flag_quarantine(copies).count())
+    records = spark.read.parquet(f"{scratch}/records")
+    assert records.columns == ingest.flag_ingest(copies).columns
+    assert sorted(map(tuple, records.collect())) == sorted(map(tuple, ingest.flag_ingest(copies).collect()))
+    with pytest.raises(Exception):
+        ingest.write_ingest(copies, f"{scratch}/records", f"{scratch}/other")

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -64,6 +65,31 @@ def flag_quarantine(lines: DataFrame) -> DataFrame:
     return bad.distinct()
 
 
+def write_ingest(lines: DataFrame, records_path: str, quarantine_path: str, dedupe: bool = True) -> tuple[int, int]:
+    """Writes the typed records and, next to them, the quarantine, from one classification pass.
+
+    Both tables are Parquet, with the columns of ``flag_ingest`` and
+    ``flag_quarantine``; existing folders are refused. The classified lines
+    are kept (memory, then disk) for the two writes and released after, so
+    the input is read once; a lost executor's share is recomputed from the
+    input. Returns the numbers of records and quarantined lines.
+    """
+    source = by_line(lines) if dedupe else lines
+    classified = classified_lines(source).select(*KEY, "line", "reason", *FIELD_NAMES)
+    if dedupe:
+        classified = classified.distinct()
+    classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        records = classified.where(F.col("reason").isNull()).select(*KEY, *FIELD_NAMES)
+        rejected = classified.where(F.col("reason").isNotNull()).select(*KEY, "line", "reason")
+        records.write.mode("errorifexists").parquet(records_path)
+        rejected.write.mode("errorifexists").parquet(quarantine_path)
+        spark = lines.sparkSession
+        return spark.read.parquet(records_path).count(), spark.read.parquet(quarantine_path).count()
+    finally:
+        classified.unpersist()
+
+
 def ingest_audit_by_file(lines: DataFrame) -> DataFrame:
     """Per delivered file: arrival time, distinct lines, and how many are valid and invalid.
 
