@@ -119,3 +119,16 @@ def test_write_tsv_keeps_spaces_and_refuses_existing(spark, scratch):
     assert _written(f"{scratch}/tsv") == ["Total Count: \t3\t", "b\t4\tx"]
     with pytest.raises(Exception):
         write_tsv(df, f"{scratch}/tsv")
+
+
+def test_command_line(spark, scratch):
+    from vexillo.__main__ import main
+
+    _deliver(f"{scratch}/in", SEVEN + BAD)
+    assert main(["report", "zone_report", f"{scratch}/in", f"{scratch}/zones", "--single-file"], spark=spark) == 0
+    assert _written(f"{scratch}/zones") == EXPECTED["zone_report"]
+    assert main(["ingest", f"{scratch}/in", f"{scratch}/records", f"{scratch}/quarantine"], spark=spark) == 0
+    assert spark.read.parquet(f"{scratch}/records").count() == len(SEVEN)
+    assert spark.read.parquet(f"{scratch}/quarantine").count() == len(BAD)
+    with pytest.raises(FileExistsError):
+        main(["report", "zone_report", f"{scratch}/in", f"{scratch}/zones"], spark=spark)
