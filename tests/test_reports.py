@@ -132,3 +132,13 @@ def test_command_line(spark, scratch):
     assert spark.read.parquet(f"{scratch}/quarantine").count() == len(BAD)
     with pytest.raises(FileExistsError):
         main(["report", "zone_report", f"{scratch}/in", f"{scratch}/zones"], spark=spark)
+
+
+def test_read_flag_text(spark, scratch):
+    from vexillo.plans.ingest import read_flag_text
+
+    _deliver(f"{scratch}/in", SEVEN + BAD)
+    records = read_flag_text(spark, f"{scratch}/in", ["name", "population"])
+    assert sorted(tuple(r)[2:] for r in records.collect()) == sorted(
+        (line.split(",")[0], int(line.split(",")[4])) for line in SEVEN
+    )

@@ -13,12 +13,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vexillo import operators as ops
 from vexillo.functions import parse_lines
 from vexillo.schema import CODE_RANGES, FIELD_NAMES, INT_POSITIONS, TEXT_POSITIONS
+from vexillo.sources import read_delivered_text
 
 KEY = ("file", "offset")
 
@@ -54,6 +55,15 @@ def valid_records(lines: DataFrame, columns: Sequence[str] = FIELD_NAMES, dedupe
     return parsed.distinct() if dedupe else parsed
 
 
+def read_flag_text(spark: SparkSession, path: str, columns: Sequence[str] = FIELD_NAMES) -> DataFrame:
+    """Typed records of the valid lines in delivered text files (a file, a folder or a glob).
+
+    Invalid lines are left out; ``flag_quarantine`` over
+    ``read_delivered_text`` lists them with their reasons.
+    """
+    return valid_records(read_delivered_text(spark, path), columns, dedupe=False)
+
+
 def flag_ingest(lines: DataFrame) -> DataFrame:
     """One typed record per valid delivered line: file, offset and the 30 fields."""
     return valid_records(lines)
