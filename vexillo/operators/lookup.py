@@ -26,10 +26,12 @@ def attach_label(
     max_codes: int = 10_000,
 ) -> DataFrame:
     """Adds the code-list label of ``code_col``; a null or unlabelled code fails the query."""
+    # Repeated code-list rows are copies, so a plain distinct (a hash
+    # aggregate) removes them.
     labels = (
         code_lists.where(F.col("list_name") == list_name)
         .select(F.col("code").alias("_code"), F.col("label").alias(out))
-        .dropDuplicates(["_code"])
+        .distinct()
     )
     labels = broadcast_if_small(labels, max_codes)
     joined = df.join(labels, df[code_col] == labels["_code"], "left").drop("_code")
