@@ -142,3 +142,24 @@ def test_read_flag_text(spark, scratch):
     assert sorted(tuple(r)[2:] for r in records.collect()) == sorted(
         (line.split(",")[0], int(line.split(",")[4])) for line in SEVEN
     )
+
+
+def test_hot_name_spreads_over_sort_partitions(spark):
+    # A third of the lines carry one name; the report's tie-break on
+    # (file, offset) lets the range sort split them.
+    from pyspark.sql import functions as F
+
+    from tests.lines import record
+
+    lines = [record("Hot" if i % 3 == 0 else f"N{i:05d}") for i in range(6000)]
+    recs = report_records(lines_table(spark, lines), columns=("name", "topleft", "botright"))
+    ordered_rows = recs.orderBy("name", "topleft", "file", "offset").withColumn("_part", F.spark_partition_id())
+    # Small test data would otherwise be merged into one partition.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        sizes = [r["count"] for r in ordered_rows.groupBy("_part").count().collect()]
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(sizes) > 3 and max(sizes) < 2000
+    numbered = texts(reports.corner_colour_report(recs))
+    assert numbered[-1] == "Total Count\t6000" and numbered.count("Hot\tred\tred") == 2000
