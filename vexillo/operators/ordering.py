@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -34,16 +35,20 @@ def number_rows(
 ) -> tuple[DataFrame, DataFrame]:
     """Numbers rows consecutively in a global order, without a single-task window.
 
-    The rows are range-sorted across partitions and tagged with their
-    partition and in-partition position; that sorted result is checkpointed
-    once so every later read sees the same partitioning. Per-partition counts
-    (one row per partition) give each partition its starting number. The order
-    should be total, or the rows that tie should be interchangeable.
+    The rows are range-sorted across partitions and tagged with their sort
+    partition and in-partition position (``monotonically_increasing_id``).
+    The tagged rows are written once as Parquet under the session's
+    checkpoint folder: later reads see exactly those rows and tags even if
+    an executor is lost, and the per-partition counts (one row per sort
+    partition, so a broadcast of known size) read only the tag column. The
+    order should be total, or the rows that tie should be interchangeable.
 
     Returns the numbered rows and a one-row DataFrame ``n`` with their count.
     """
-    checkpoint_dir(df.sparkSession)
-    tagged = df.orderBy(*order).withColumn("_rid", F.monotonically_increasing_id()).checkpoint(eager=True)
+    spark = df.sparkSession
+    folder = f"{checkpoint_dir(spark).rstrip('/')}/numbered-{uuid.uuid4().hex}"
+    df.orderBy(*order).withColumn("_rid", F.monotonically_increasing_id()).write.parquet(folder)
+    tagged = spark.read.parquet(folder)
     part = F.shiftright("_rid", _ROW_BITS)
     sizes = tagged.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_size"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
