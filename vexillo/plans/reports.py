@@ -18,6 +18,7 @@ Each ``*_SQL`` constant states the same lines in DuckDB SQL over a
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -199,11 +200,14 @@ def report_records(lines: DataFrame, dedupe: bool = True, columns=REPORT_COLUMNS
 def all_reports(records: DataFrame) -> DataFrame:
     """Every line of all twelve reports as (report, line_no, text), from one set of records.
 
-    The records are checkpointed once, so the delivered lines are read and
-    validated a single time for all twelve reports.
+    The records are written once as Parquet under the session's checkpoint
+    folder, so the delivered lines are read and validated a single time for
+    all twelve reports, and each report then reads only the fields it uses.
     """
-    checkpoint_dir(records.sparkSession)
-    shared = records.checkpoint(eager=True)
+    spark = records.sparkSession
+    folder = f"{checkpoint_dir(spark).rstrip('/')}/records-{uuid.uuid4().hex}"
+    records.write.parquet(folder)
+    shared = spark.read.parquet(folder)
     out = None
     for name, build in REPORTS.items():
         part = build(shared).select(F.lit(name).alias("report"), "line_no", "text")
