@@ -132,6 +132,8 @@ def test_command_line(spark, scratch):
     assert spark.read.parquet(f"{scratch}/quarantine").count() == len(BAD)
     with pytest.raises(FileExistsError):
         main(["report", "zone_report", f"{scratch}/in", f"{scratch}/zones"], spark=spark)
+    assert main(["report", "largest_area_report", f"{scratch}/in", f"{scratch}/se", "--set", "zone=2"], spark=spark) == 0
+    assert _written(f"{scratch}/se") == ["Ua\t5000"]
 
 
 def test_read_flag_text(spark, scratch):

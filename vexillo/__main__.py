@@ -1,6 +1,7 @@
 """Command line: run a report, all reports or the ingest over delivered text files.
 
     python -m vexillo report circle_report /inbox/2026/*/*/*.txt /reports/circles
+    python -m vexillo report largest_area_report /inbox/2026/*/*/*.txt /reports/se --set zone=2
     python -m vexillo all-reports /inbox/2026/*/*/*.txt /reports/2026
     python -m vexillo ingest /inbox/2026/*/*/*.txt /tables/records /tables/quarantine
 
@@ -27,6 +28,13 @@ def parser() -> argparse.ArgumentParser:
     one.add_argument("input", help="file, folder or glob of delivered comma-separated lines")
     one.add_argument("output", help="new folder for the report's tab-separated lines")
     one.add_argument("--single-file", action="store_true", help="write one part file (small reports)")
+    one.add_argument(
+        "--set",
+        action="append",
+        default=[],
+        metavar="NAME=VALUE",
+        help="an integer report parameter: zone (largest_area_report), landmass (least_populous_report), k (bars_stripes_report)",
+    )
     every = sub.add_parser("all-reports", help="write all twelve reports from one read")
     every.add_argument("input")
     every.add_argument("output_root", help="each report goes into <output_root>/<report>")
@@ -44,7 +52,11 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
         # spark-submit supplies the master; plain python starts a local one.
         spark = SparkSession.builder.appName("vexillo").config("spark.ui.enabled", "false").getOrCreate()
     if args.command == "report":
-        reports.run_report(spark, args.report, args.input, args.output, single_file=args.single_file)
+        params = {}
+        for item in args.set:
+            name, _, value = item.partition("=")
+            params[name] = int(value)
+        reports.run_report(spark, args.report, args.input, args.output, single_file=args.single_file, **params)
     elif args.command == "all-reports":
         reports.run_all_reports(spark, args.input, args.output_root, single_file=args.single_file)
     else:
