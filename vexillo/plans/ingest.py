@@ -58,8 +58,8 @@ def valid_records(lines: DataFrame, columns: Sequence[str] = FIELD_NAMES, dedupe
 def read_flag_text(spark: SparkSession, path: str, columns: Sequence[str] = FIELD_NAMES) -> DataFrame:
     """Typed records of the valid lines in delivered text files (a file, a folder or a glob).
 
-    Invalid lines are left out; ``flag_quarantine`` over
-    ``read_delivered_text`` lists them with their reasons.
+    Invalid lines are left out; ``flag_quarantine(read_delivered_text(...),
+    dedupe=False)`` lists them with their reasons.
     """
     return valid_records(read_delivered_text(spark, path), columns, dedupe=False)
 
@@ -69,10 +69,15 @@ def flag_ingest(lines: DataFrame) -> DataFrame:
     return valid_records(lines)
 
 
-def flag_quarantine(lines: DataFrame) -> DataFrame:
-    """One row per invalid delivered line: file, offset, the line as delivered and the first rule broken."""
-    bad = classified_lines(by_line(lines)).where(F.col("reason").isNotNull()).select(*KEY, "line", "reason")
-    return bad.distinct()
+def flag_quarantine(lines: DataFrame, dedupe: bool = True) -> DataFrame:
+    """One row per invalid delivered line: file, offset, the line as delivered and the first rule broken.
+
+    ``dedupe=False`` suits input without copies, such as text files, where
+    two equal bad lines of one file are still two lines.
+    """
+    source = by_line(lines) if dedupe else lines
+    bad = classified_lines(source).where(F.col("reason").isNotNull()).select(*KEY, "line", "reason")
+    return bad.distinct() if dedupe else bad
 
 
 def write_ingest(lines: DataFrame, records_path: str, quarantine_path: str, dedupe: bool = True) -> tuple[int, int]:
