@@ -78,3 +78,16 @@ def test_running_results_equal_batch_results(spark, scratch, start, keys, batch)
     got = streaming.read_upserts(spark, out, keys)
     expected = batch(ingest.valid_records(everything))
     assert Counter(tuple(r) for r in got.collect()) == Counter(tuple(r) for r in expected.select(*got.columns).collect())
+
+
+def test_compacted_upserts_equal_the_resolved_log(spark, scratch):
+    out = f"{scratch}/result"
+    _two_legs(spark, scratch, lambda lines, ck: streaming.start_population_by_country(lines, out, ck, once=True))
+    rows = streaming.compact_upserts(spark, out, ["name"], f"{scratch}/compacted")
+    resolved = streaming.read_upserts(spark, out, ["name"])
+    compacted = spark.read.parquet(f"{scratch}/compacted")
+    assert rows == resolved.count()
+    assert Counter(tuple(r) for r in compacted.select("name", "population").collect()) == Counter(
+        tuple(r) for r in resolved.collect()
+    )
+    assert streaming.read_upserts(spark, f"{scratch}/compacted", ["name"]).count() == rows

@@ -1,6 +1,7 @@
 """Structured Streaming jobs over arriving delivered lines."""
 
 from vexillo.streaming.jobs import (
+    compact_upserts,
     distinct_lines,
     line_stream,
     read_appended,
@@ -12,6 +13,7 @@ from vexillo.streaming.jobs import (
 )
 
 __all__ = [
+    "compact_upserts",
     "distinct_lines",
     "line_stream",
     "read_appended",

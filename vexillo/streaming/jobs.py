@@ -171,3 +171,22 @@ def read_upserts(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
     values = [c for c in table.columns if c not in keys and c != BATCH]
     newest = F.max_by(F.struct(*values), F.col(BATCH))
     return table.groupBy(*keys).agg(newest.alias("_v")).select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
+
+
+def compact_upserts(spark: SparkSession, path: str, keys: list[str], target: str) -> int:
+    """Writes the newest row per key of an upserted result table into a new table; returns its rows.
+
+    Readers of a long-running stream's result can switch to the compacted
+    table instead of resolving every batch folder again. The newest batch
+    number is kept in the batch column, so rows of later batches resolve
+    against the compacted rows by the same rule (the newest batch wins).
+    The source folder is left as it is, and an existing target is refused.
+    """
+    table = spark.read.parquet(path)
+    values = [c for c in table.columns if c not in keys and c != BATCH]
+    newest = F.max_by(F.struct(*values, BATCH), F.col(BATCH))
+    compacted = table.groupBy(*keys).agg(newest.alias("_v")).select(
+        *keys, *[F.col(f"_v.{v}").alias(v) for v in values], F.col(f"_v.{BATCH}").alias(BATCH)
+    )
+    compacted.write.mode("errorifexists").parquet(target)
+    return spark.read.parquet(target).count()
