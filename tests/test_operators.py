@@ -120,3 +120,15 @@ def test_broadcast_if_small_keeps_big_tables_unhinted(spark):
     big = spark.range(50)
     assert "ResolvedHint" in small.join(ops.broadcast_if_small(small, 10), "id")._jdf.queryExecution().analyzed().toString()
     assert "ResolvedHint" not in big.join(ops.broadcast_if_small(big, 10), "id")._jdf.queryExecution().analyzed().toString()
+
+
+def test_number_rows_by_restarts_in_each_group(skewed):
+    df, data = skewed
+    numbered, totals = ops.number_rows_by(df.withColumn("g", F.col("id") % 3), "g", ["key", "id"])
+    rows = numbered.select("g", "key", "id", "line_no").collect()
+    for g in range(3):
+        mine = sorted((r["line_no"], r["key"], r["id"]) for r in rows if r["g"] == g)
+        expected = sorted((k, i) for i, k, _, _ in data if i % 3 == g)
+        assert [(k, i) for _, k, i in mine] == expected
+        assert [n for n, _, _ in mine] == list(range(1, len(expected) + 1))
+    assert {r["g"]: r["n"] for r in totals.collect()} == {g: sum(1 for i, *_ in data if i % 3 == g) for g in range(3)}

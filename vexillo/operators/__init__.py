@@ -16,7 +16,7 @@ from vexillo.operators.aggregates import (
 )
 from vexillo.operators.filters import where_above, where_all_set, where_code, where_equal, unpivot_indicators
 from vexillo.operators.lookup import attach_label, broadcast_if_small
-from vexillo.operators.ordering import number_bounded, number_rows, top_k
+from vexillo.operators.ordering import number_bounded, number_rows, number_rows_by, top_k
 from vexillo.operators.sketches import distinct_estimate, heavy_hitters
 
 __all__ = [
@@ -34,6 +34,7 @@ __all__ = [
     "most_frequent",
     "number_bounded",
     "number_rows",
+    "number_rows_by",
     "one_per_key",
     "sum_by",
     "top_k",

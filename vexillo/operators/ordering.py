@@ -60,3 +60,36 @@ def number_rows(
     )
     total = sizes.agg(F.coalesce(F.sum("_size"), F.lit(0)).cast("bigint").alias("n"))
     return numbered, total
+
+
+def number_rows_by(
+    df: DataFrame, group: str, order: Sequence[Column | str], out: str = "line_no", start: int = 1
+) -> tuple[DataFrame, DataFrame]:
+    """Numbers rows consecutively within each group, for many groups in one global sort.
+
+    Like ``number_rows``, but the sort leads with ``group`` and the numbers
+    restart in every group. The per-partition table then holds one row per
+    (sort partition, group) that has rows, with the group's first tag in
+    that partition, so its size is bounded by partitions times groups.
+
+    Returns the numbered rows and a DataFrame (group, n) of rows per group.
+    """
+    spark = df.sparkSession
+    folder = f"{checkpoint_dir(spark).rstrip('/')}/numbered-{uuid.uuid4().hex}"
+    df.orderBy(group, *order).withColumn("_rid", F.monotonically_increasing_id()).write.parquet(folder)
+    tagged = spark.read.parquet(folder)
+    part = F.shiftright("_rid", _ROW_BITS)
+    sizes = tagged.groupBy(part.alias("_part"), F.col(group).alias("_group")).agg(
+        F.count(F.lit(1)).alias("_size"), F.min("_rid").alias("_first")
+    )
+    before = Window.partitionBy("_group").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select(
+        "_part", "_group", "_first", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_base")
+    )
+    numbered = (
+        tagged.join(F.broadcast(starts), (part == F.col("_part")) & F.col(group).eqNullSafe(F.col("_group")))
+        .withColumn(out, (F.col("_base") + (F.col("_rid") - F.col("_first")) + start).cast("int"))
+        .drop("_rid", "_part", "_group", "_first", "_base")
+    )
+    totals = sizes.groupBy(F.col("_group").alias(group)).agg(F.sum("_size").cast("bigint").alias("n"))
+    return numbered, totals

@@ -55,13 +55,30 @@ def _bounded(df: DataFrame, text: Column, order: list) -> DataFrame:
     return _lines(ops.number_bounded(df.withColumn("text", text), order))
 
 
-def _with_total(details: DataFrame, text: Column, order: list, label: str) -> DataFrame:
-    numbered, total = ops.number_rows(details.withColumn("text", text), order)
-    summary = total.select(
+# Long reports sort on up to five keys: a name, a text key, a number key and
+# the line's (file, offset), which splits ties on a very common name. A
+# report fills the keys it uses; the others stay null, which sorts the same
+# for every line of that report.
+SORT_KEYS = ["_k1", "_k2", "_k3", "_file", "_offset"]
+
+
+def _keyed(df: DataFrame, text: Column, name: str, word: str | None = None, number: str | None = None,
+           by_line: bool = True) -> DataFrame:
+    return df.select(
+        text.alias("text"),
+        F.col(name).alias("_k1"),
+        (F.col(word) if word else F.lit(None)).cast("string").alias("_k2"),
+        (F.col(number) if number else F.lit(None)).cast("bigint").alias("_k3"),
+        (F.col("file") if by_line else F.lit(None)).cast("string").alias("_file"),
+        (F.col("offset") if by_line else F.lit(None)).cast("bigint").alias("_offset"),
+    )
+
+
+def _summary(total: DataFrame, label: str) -> DataFrame:
+    return total.select(
         (F.col("n") + 1).cast("int").alias("line_no"),
         F.concat(F.lit(label), F.lit("\t"), F.col("n").cast("string")).alias("text"),
     )
-    return _lines(numbered).unionByName(summary)
 
 
 def _with_winner(counts: DataFrame, key: str, label: str) -> DataFrame:
@@ -101,18 +118,22 @@ def bars_stripes_report(records: DataFrame, k: int = 5) -> DataFrame:
     return _bounded(top, tsv("name", "total"), [F.desc("total"), F.asc("name")])
 
 
+def _icon_details(records: DataFrame) -> DataFrame:
+    return _keyed(analyses.icon_countries(records), tsv("name", "icons"), "name", by_line=False)
+
+
 def icon_report(records: DataFrame) -> DataFrame:
     """Names whose icon field sums to exactly 1, then their number."""
-    names = analyses.icon_countries(records)
-    return _with_total(names, tsv("name", "icons"), ["name"], ICON_TOTAL_LABEL)
+    return _long_report(records, "icon_report")
+
+def _corner_details(records: DataFrame) -> DataFrame:
+    rows = ops.where_equal(records, "topleft", "botright")
+    return _keyed(rows, tsv("name", "topleft", "botright"), "name", word="topleft")
 
 
 def corner_colour_report(records: DataFrame) -> DataFrame:
     """Lines whose corner colours are exactly equal, then their number."""
-    rows = ops.where_equal(records, "topleft", "botright")
-    order = ["name", "topleft", "file", "offset"]
-    return _with_total(rows, tsv("name", "topleft", "botright"), order, CORNER_TOTAL_LABEL)
-
+    return _long_report(records, "corner_colour_report")
 
 def largest_area_report(records: DataFrame, zone: int = 1) -> DataFrame:
     """The line of the zone with the greatest area."""
@@ -138,26 +159,50 @@ def colour_report(records: DataFrame) -> DataFrame:
     return _with_winner(counts, "color", COLOUR_WINNER_LABEL)
 
 
+def _circle_details(records: DataFrame) -> DataFrame:
+    rows = ops.where_above(records, "circles", 0)
+    return _keyed(rows, tsv("name", "circles"), "name", number="circles")
+
+
 def circle_report(records: DataFrame) -> DataFrame:
     """Lines with at least one circle, then their number (lines, not circles)."""
-    rows = ops.where_above(records, "circles", 0)
-    order = ["name", "circles", "file", "offset"]
-    return _with_total(rows, tsv("name", "circles"), order, CIRCLE_TOTAL_LABEL)
+    return _long_report(records, "circle_report")
+
+def _icon_text_details(records: DataFrame) -> DataFrame:
+    rows = ops.where_all_set(records, ["icon", "text"])
+    return _keyed(rows, tsv("name", "icon", "text"), "name")
 
 
 def icon_text_report(records: DataFrame) -> DataFrame:
     """Lines with both an icon and text, then their number."""
-    rows = ops.where_all_set(records, ["icon", "text"])
-    order = ["name", "file", "offset"]
-    return _with_total(rows, tsv("name", "icon", "text"), order, ICON_TEXT_TOTAL_LABEL)
+    return _long_report(records, "icon_text_report")
+
+def _population_details(records: DataFrame) -> DataFrame:
+    names = analyses.population_by_country(records)
+    return _keyed(names, tsv("name", "population"), "name", by_line=False)
 
 
 def population_report(records: DataFrame) -> DataFrame:
     """One line per name with its greatest population, in name order."""
-    names = analyses.population_by_country(records)
-    numbered, _ = ops.number_rows(names.withColumn("text", tsv("name", "population")), ["name"])
-    return _lines(numbered)
+    return _long_report(records, "population_report")
+
 
+# The reports whose length grows with the data: their detail rows and the
+# label of their summary line (None: no summary line).
+LONG_REPORTS = {
+    "icon_report": (_icon_details, ICON_TOTAL_LABEL),
+    "corner_colour_report": (_corner_details, CORNER_TOTAL_LABEL),
+    "circle_report": (_circle_details, CIRCLE_TOTAL_LABEL),
+    "icon_text_report": (_icon_text_details, ICON_TEXT_TOTAL_LABEL),
+    "population_report": (_population_details, None),
+}
+
+
+def _long_report(records: DataFrame, name: str) -> DataFrame:
+    build, label = LONG_REPORTS[name]
+    numbered, total = ops.number_rows(build(records), SORT_KEYS)
+    lines = _lines(numbered)
+    return lines if label is None else lines.unionByName(_summary(total, label))
 
 REPORTS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "landmass_report": landmass_report,
@@ -174,7 +219,6 @@ REPORTS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "population_report": population_report,
 }
 
-
 # The fields each report reads; fewer fields make copy removal cheaper.
 REPORT_FIELDS = {
     "landmass_report": ("landmass",),
@@ -208,10 +252,27 @@ def all_reports(records: DataFrame) -> DataFrame:
     folder = f"{checkpoint_dir(spark).rstrip('/')}/records-{uuid.uuid4().hex}"
     records.write.parquet(folder)
     shared = spark.read.parquet(folder)
-    out = None
+
+    # The long reports share one global sort, numbered per report.
+    details = None
+    for name, (build, _) in LONG_REPORTS.items():
+        part = build(shared).withColumn("report", F.lit(name))
+        details = part if details is None else details.unionByName(part)
+    numbered, totals = ops.number_rows_by(details, "report", SORT_KEYS)
+    out = numbered.select("report", F.col("line_no").cast("int").alias("line_no"), "text")
+    labels = spark.createDataFrame(
+        [(name, label) for name, (_, label) in LONG_REPORTS.items() if label is not None],
+        "report string, label string",
+    )
+    summaries = labels.join(totals, "report", "left").select(
+        "report",
+        (F.coalesce(F.col("n"), F.lit(0)) + 1).cast("int").alias("line_no"),
+        F.concat(F.col("label"), F.lit("\t"), F.coalesce(F.col("n"), F.lit(0)).cast("string")).alias("text"),
+    )
+    out = out.unionByName(summaries)
     for name, build in REPORTS.items():
-        part = build(shared).select(F.lit(name).alias("report"), "line_no", "text")
-        out = part if out is None else out.unionByName(part)
+        if name not in LONG_REPORTS:
+            out = out.unionByName(build(shared).select(F.lit(name).alias("report"), "line_no", "text"))
     return out
 
 
