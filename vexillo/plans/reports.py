@@ -62,8 +62,15 @@ def _bounded(df: DataFrame, text: Column, order: list) -> DataFrame:
 SORT_KEYS = ["_k1", "_k2", "_k3", "_file", "_offset"]
 
 
-def _keyed(df: DataFrame, text: Column, name: str, word: str | None = None, number: str | None = None,
-           by_line: bool = True) -> DataFrame:
+def _keyed(
+    df: DataFrame,
+    text: Column,
+    name: str,
+    word: str | None = None,
+    number: str | None = None,
+    by_line: bool = True,
+) -> DataFrame:
+    """Detail rows of a long report: the line's text and its five sort keys."""
     return df.select(
         text.alias("text"),
         F.col(name).alias("_k1"),
