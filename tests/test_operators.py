@@ -132,3 +132,9 @@ def test_number_rows_by_restarts_in_each_group(skewed):
         assert [(k, i) for _, k, i in mine] == expected
         assert [n for n, _, _ in mine] == list(range(1, len(expected) + 1))
     assert {r["g"]: r["n"] for r in totals.collect()} == {g: sum(1 for i, *_ in data if i % 3 == g) for g in range(3)}
+
+
+def test_number_rows_by_on_empty_input(spark):
+    empty = spark.createDataFrame([], "g string, k string")
+    numbered, totals = ops.number_rows_by(empty, "g", ["k"])
+    assert numbered.count() == 0 and totals.count() == 0
