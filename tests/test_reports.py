@@ -165,3 +165,9 @@ def test_hot_name_spreads_over_sort_partitions(spark):
     assert len(sizes) > 3 and max(sizes) < 2000
     numbered = texts(reports.corner_colour_report(recs))
     assert numbered[-1] == "Total Count\t6000" and numbered.count("Hot\tred\tred") == 2000
+
+
+def test_all_reports_on_no_valid_lines(spark):
+    everything = reports.all_reports(report_records(lines_table(spark, BAD)))
+    for name in REPORTS:
+        assert texts(everything.where(everything.report == name).drop("report")) == EMPTY.get(name, [])
