@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vexillo.llm import mixing, quality, simhash, token_counts, url_reputation
+from vexillo.llm import mixing, packing, quality, simhash, successors, token_counts, url_reputation
+from vexillo.llm.words import words_of
 from vexillo.sources.tables import read_table
 
 URL_RULES = [
@@ -64,3 +65,13 @@ def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Fingerprint of every document, and the group of near copies it belongs to."""
     found = simhash.near_duplicates(read_table(spark, tables, "documents"), shingle=3, max_distance=3)
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def packed_sequences(spark: SparkSession, tables: str) -> DataFrame:
+    """Where every document, or piece of a long one, lies in the training sequences. Lengths are in words."""
+    return packing.pack(read_table(spark, tables, "documents"), F.size(words_of(F.col("text"))))
+
+
+def document_fingerprints(spark: SparkSession, tables: str) -> DataFrame:
+    """Winnowing fingerprints of every document and of an edited copy, with their likeness."""
+    return successors.fingerprints_with_successors(read_table(spark, tables, "documents"))
