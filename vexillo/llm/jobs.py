@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vexillo.llm import mixing, packing, quality, simhash, successors, token_counts, url_reputation
+from vexillo.llm import mixing, packing, quality, simhash, successors, token_counts, url_reputation, warc
 from vexillo.llm.words import words_of
+from vexillo.session import checkpoint_dir
 from vexillo.sources.tables import read_table
 
 URL_RULES = [
@@ -75,3 +77,12 @@ def packed_sequences(spark: SparkSession, tables: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, tables: str) -> DataFrame:
     """Winnowing fingerprints of every document and of an edited copy, with their likeness."""
     return successors.fingerprints_with_successors(read_table(spark, tables, "documents"))
+
+
+def archived_pages(spark: SparkSession, tables: str) -> DataFrame:
+    """Archives every page in the checkpoint folder and lists the captures read back, by URL key and time."""
+    folder = f"{checkpoint_dir(spark)}/archives-{uuid.uuid4()}"
+    warc.write_archives(read_table(spark, tables, "pages"), folder)
+    first = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
+    index = warc.read_index(spark, folder)
+    return index.select(*first, *(c for c in index.columns if c not in first))
