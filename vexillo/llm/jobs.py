@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vexillo.llm import mixing, packing, quality, simhash, successors, token_counts, url_reputation, warc
+from vexillo.llm import html_extraction, mixing, packing, quality, simhash, successors, token_counts, url_reputation, warc
 from vexillo.llm.words import words_of
 from vexillo.session import checkpoint_dir
 from vexillo.sources.tables import read_table
@@ -86,3 +86,10 @@ def archived_pages(spark: SparkSession, tables: str) -> DataFrame:
     first = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
     index = warc.read_index(spark, folder)
     return index.select(*first, *(c for c in index.columns if c not in first))
+
+
+def page_texts(spark: SparkSession, tables: str, labelled: DataFrame) -> DataFrame:
+    """The main text of every page, by a model trained on ``labelled`` pages (html, text)."""
+    pages = read_table(spark, tables, "pages").select("page_id", "url", "html")
+    texts = html_extraction.with_main_text(pages, html_extraction.train(labelled))
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
