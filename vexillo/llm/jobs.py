@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vexillo.llm import html_extraction, mixing, packing, quality, simhash, successors, token_counts, url_reputation, warc
+from vexillo.llm import html_extraction, mixing, packing, quality, simhash, substring_dedup, successors, token_counts, url_reputation, warc
 from vexillo.llm.words import words_of
 from vexillo.session import checkpoint_dir
 from vexillo.sources.tables import read_table
@@ -93,3 +93,9 @@ def page_texts(spark: SparkSession, tables: str, labelled: DataFrame) -> DataFra
     pages = read_table(spark, tables, "pages").select("page_id", "url", "html")
     texts = html_extraction.with_main_text(pages, html_extraction.train(labelled))
     return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def documents_without_repeats(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document, without the passages that an earlier one already holds."""
+    docs = read_table(spark, tables, "documents").select("doc_id", "text")
+    return substring_dedup.remove_repeats(docs)
