@@ -48,9 +48,16 @@ def test_line_jobs_read_only_what_they_use(spark, folder):
     assert "ReadSchema: struct<file:string,offset:bigint,line:string>" in plan(jobs.flag_ingest(spark, folder))
 
 
-def test_lines_are_validated_after_one_keyed_exchange(spark, folder):
-    text = plan(jobs.zone_report(spark, folder))
-    keyed = text.index("Exchange hashpartitioning(file")
-    assert text.index("Generate explode") < keyed
-    assert text.count("hashpartitioning(file") == 1
-    assert "SortAggregate" not in text
+@pytest.mark.parametrize(
+    "job", [jobs.zone_report, jobs.flag_quarantine, jobs.quarantine_counts_by_reason, jobs.ingest_audit_by_file]
+)
+def test_lines_are_parsed_before_they_are_shuffled(spark, folder, job):
+    text = plan(job(spark, folder))
+    # Plans read from the result down to the scan.
+    assert text.rindex("Exchange hashpartitioning(") < text.index("Generate explode")
+    assert "REPARTITION_BY_COL" not in text
+
+
+def test_rows_stay_in_place_for_the_best_row_per_group(spark, folder):
+    text = plan(jobs.largest_area_per_zone(spark, folder))
+    assert text.rindex("Exchange hashpartitioning(") < text.index("BroadcastHashJoin")

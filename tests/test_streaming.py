@@ -7,6 +7,7 @@ import os
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.lines import lines_table, record
 from vexillo import streaming
@@ -16,17 +17,17 @@ T0 = datetime.datetime(2026, 3, 1)
 
 
 def _arrivals(spark):
-    # Invented deliveries: three files in arrival order; the second repeats a
-    # line of the first (same file and offset) in a later file of the inbox,
-    # and one file arrives late relative to the date in its name.
+    # Invented deliveries: the second file repeats a line of the first (same
+    # file and offset); the third came five days earlier than the newest, is 30
+    # days old as a file, and holds another copy, made three days after its original.
     first = lines_table(spark, [record("A", population=5), record("B", landmass=2, red=1), ""], file="f1", arrived=T0)
     copy = first.limit(1)
     second = lines_table(
         spark, [record("A", population=9, green=1), record("C", zone="9")], file="f2", arrived=T0 + datetime.timedelta(hours=1)
     ).unionByName(copy)
     late = lines_table(
-        spark, [record("D", landmass=6, orange=1), record("A", population=7)], file="f0-late", arrived=T0 + datetime.timedelta(days=3)
-    )
+        spark, [record("D", landmass=6, orange=1), record("A", population=7)], file="f0-late", arrived=T0 - datetime.timedelta(days=5)
+    ).unionByName(copy.withColumn("arrived_at", F.lit(T0 + datetime.timedelta(days=3))))
     return [first, second, late]
 
 
@@ -38,7 +39,8 @@ def _deliver(frames, source, scratch, start):
         part = next(n for n in os.listdir(tmp) if n.endswith(".parquet"))
         target = f"{source}/arrival-{k:03d}.parquet"
         os.replace(f"{tmp}/{part}", target)
-        os.utime(target, (1_700_000_000 + k, 1_700_000_000 + k))
+        modified = 1_700_000_000 + k - (30 * 86_400 if k == 2 else 0)
+        os.utime(target, (modified, modified))
 
 
 def _two_legs(spark, scratch, start):
@@ -65,29 +67,20 @@ def test_ingest_stream_equals_batch_ingest(spark, scratch):
 
 
 @pytest.mark.parametrize(
-    "start,keys,batch",
+    "start,read,batch",
     [
-        (streaming.start_landmass_counts, ["landmass_name"], analyses.landmass_counts),
-        (streaming.start_color_counts, ["color"], analyses.color_counts),
-        (streaming.start_population_by_country, ["name"], analyses.population_by_country),
+        (streaming.start_landmass_counts, streaming.read_totals, analyses.landmass_counts),
+        (streaming.start_color_counts, streaming.read_totals, analyses.color_counts),
+        (
+            streaming.start_population_by_country,
+            lambda spark, path: streaming.read_greatest(spark, path, "name", "population"),
+            analyses.population_by_country,
+        ),
     ],
 )
-def test_running_results_equal_batch_results(spark, scratch, start, keys, batch):
+def test_running_results_equal_batch_results(spark, scratch, start, read, batch):
     out = f"{scratch}/result"
     everything = _two_legs(spark, scratch, lambda lines, ck: start(lines, out, ck, once=True))
-    got = streaming.read_upserts(spark, out, keys)
     expected = batch(ingest.valid_records(everything))
-    assert Counter(tuple(r) for r in got.collect()) == Counter(tuple(r) for r in expected.select(*got.columns).collect())
-
-
-def test_compacted_upserts_equal_the_resolved_log(spark, scratch):
-    out = f"{scratch}/result"
-    _two_legs(spark, scratch, lambda lines, ck: streaming.start_population_by_country(lines, out, ck, once=True))
-    rows = streaming.compact_upserts(spark, out, ["name"], f"{scratch}/compacted")
-    resolved = streaming.read_upserts(spark, out, ["name"])
-    compacted = spark.read.parquet(f"{scratch}/compacted")
-    assert rows == resolved.count()
-    assert Counter(tuple(r) for r in compacted.select("name", "population").collect()) == Counter(
-        tuple(r) for r in resolved.collect()
-    )
-    assert streaming.read_upserts(spark, f"{scratch}/compacted", ["name"]).count() == rows
+    got = read(spark, out).select(*expected.columns)
+    assert Counter(tuple(r) for r in got.collect()) == Counter(tuple(r) for r in expected.collect())

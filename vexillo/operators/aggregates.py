@@ -12,6 +12,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vexillo.operators.lookup import broadcast_if_small
+from vexillo.session import checkpoint_dir
+
+#: Groups whose best value is sent to every executor.
+MAX_BROADCAST_GROUPS = 500_000
 
 
 def _col(c: Column | str) -> Column:
@@ -84,15 +89,15 @@ def best_per_group(
     """Per group, the row with the greatest (or least) non-null value, ties settled on ``tie``.
 
     Two passes with fixed-width aggregation buffers: the best value per group,
-    then the tie-break among the rows holding it. The per-group table is
-    computed, so its size is only known at run time: adaptive execution
-    measures it when its shuffle completes and broadcasts it when small,
-    and keeps a shuffled join otherwise. Checking it up front would compute
-    the aggregate twice.
+    then the tie-break among the rows holding it. The best values are computed
+    once, and up to ``MAX_BROADCAST_GROUPS`` of them are sent to the rows, which
+    then never move; more groups are joined by shuffling.
     """
+    checkpoint_dir(df.sparkSession)
     rows = df.where(F.col(value).isNotNull()).select(group, value, tie)
     pick = F.max if largest else F.min
-    best = rows.groupBy(F.col(group).alias("_group")).agg(pick(value).alias("_best"))
+    best = rows.groupBy(F.col(group).alias("_group")).agg(pick(value).alias("_best")).checkpoint()
+    best = broadcast_if_small(best, MAX_BROADCAST_GROUPS)
     at_best = rows.join(best, F.col(group).eqNullSafe(F.col("_group")) & (F.col(value) == F.col("_best")), "left_semi")
     settle = F.max if largest_tie else F.min
     winners = at_best.groupBy(group, value).agg(settle(tie).alias(tie))

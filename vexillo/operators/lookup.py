@@ -17,23 +17,13 @@ def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     return df
 
 
-def attach_label(
-    df: DataFrame,
-    code_lists: DataFrame,
-    list_name: str,
-    code_col: str,
-    out: str,
-    max_codes: int = 10_000,
-) -> DataFrame:
-    """Adds the code-list label of ``code_col``; a null or unlabelled code fails the query."""
-    # Repeated code-list rows are copies, so a plain distinct (a hash
-    # aggregate) removes them.
-    labels = (
-        code_lists.where(F.col("list_name") == list_name)
-        .select(F.col("code").alias("_code"), F.col("label").alias(out))
-        .distinct()
-    )
-    labels = broadcast_if_small(labels, max_codes)
+def attach_label(df: DataFrame, code_lists: DataFrame, list_name: str, code_col: str, out: str) -> DataFrame:
+    """Adds the code-list label of ``code_col``; a null or unlabelled code fails the query, read or not.
+
+    ``code_lists`` must hold no row twice. Marked for broadcast, it is broadcast here too.
+    """
+    labels = code_lists.where(F.col("list_name") == list_name).select(F.col("code").alias("_code"), F.col("label").alias(out))
     joined = df.join(labels, df[code_col] == labels["_code"], "left").drop("_code")
-    missing = F.concat(F.lit(f"no {list_name} label for code: "), F.coalesce(F.col(code_col).cast("string"), F.lit("null")))
-    return joined.withColumn(out, F.when(F.col(out).isNotNull(), F.col(out)).otherwise(F.raise_error(missing)))
+    shown = F.coalesce(F.col(code_col).cast("string"), F.lit("null"))
+    failure = F.raise_error(F.concat(F.lit(f"no {list_name} label for code: "), shown)).cast("boolean")
+    return joined.where(F.when(F.col(out).isNotNull(), F.lit(True)).otherwise(failure))

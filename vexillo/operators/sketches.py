@@ -2,20 +2,8 @@
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from vexillo.session import checkpoint_dir
-
-# The per-partition summaries run in Python workers; shipping this module's
-# functions by value means executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def distinct_estimate(df: DataFrame, col: str, lg_entries: int = 14, out: str = "n") -> DataFrame:
@@ -24,60 +12,26 @@ def distinct_estimate(df: DataFrame, col: str, lg_entries: int = 14, out: str =
     A theta sketch keeps the 2**lg_entries smallest hashes, so it is exact up
     to that many distinct values; above, its relative standard error is about
     2**(-lg_entries/2) (0.8% at the default 14). Sketches merge across
-    partitions, so the plan shuffles one small sketch per partition.
+    partitions, so the plan shuffles one small sketch per partition. Sketches
+    skip empty strings, so every value gets a character in front of it.
     """
-    est = F.theta_sketch_estimate(F.theta_sketch_agg(F.col(col), lg_entries))
+    est = F.theta_sketch_estimate(F.theta_sketch_agg(F.concat(F.lit("="), F.col(col)), lg_entries))
     return df.agg(est.cast("bigint").alias(out))
 
 
-def _summarise(counts: pd.Series, counters: int) -> pd.Series:
-    """Keeps at most ``counters`` entries, lowering every count by the first one dropped."""
-    if len(counts) <= counters:
-        return counts
-    counts = counts.sort_values(ascending=False, kind="stable")
-    cut = counts.iloc[counters]
-    kept = counts.iloc[:counters] - cut
-    return kept[kept > 0]
-
-
-def _frequent_in_partition(col: str, counters: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        rows = 0
-        for batch in batches:
-            values = batch[col]
-            rows += int(values.notna().sum())
-            summary = _summarise(summary.add(values.value_counts(dropna=True), fill_value=0).astype("int64"), counters)
-        # The partition's row count travels as one extra row with a null value.
-        names = list(summary.index) + [None]
-        yield pd.DataFrame({col: pd.Series(names, dtype=object), "_est": list(summary.values.astype("int64")) + [rows]})
-
-    return run
-
-
-def heavy_hitters(df: DataFrame, col: str, min_share: float = 0.01, counters: int = 2000, out: str = "n") -> DataFrame:
+def heavy_hitters(
+    df: DataFrame, col: str, min_share: float = 0.01, most: int = 200, counters: int = 10_000, out: str = "n"
+) -> DataFrame:
     """Values holding at least ``min_share`` of the non-null rows, with estimated counts.
 
-    Each partition keeps a Misra-Gries summary of at most ``counters``
-    entries, which undercounts any value by at most (its rows)/(counters+1).
-    Summaries are added across partitions, so every estimate is at most
-    N/(counters+1) below the true count. Values whose estimate reaches
-    (min_share - 1/(counters+1)) * N are reported: all values at ``min_share``
-    or above are, and none below that lowered threshold. Only the summaries
-    cross the shuffle, never one row per distinct value, and the input is
-    read once: the small summaries are checkpointed and N is taken from them.
+    One aggregate keeps a frequent-items sketch of ``counters`` entries per
+    task and counts the rows. Its estimates are never below the true count, so
+    no value of at least ``min_share`` is missed; ``most`` must be at least
+    1 / ``min_share``, as that many values can hold such a share.
     """
-    checkpoint_dir(df.sparkSession)
-    schema = T.StructType([T.StructField(col, df.schema[col].dataType), T.StructField("_est", T.LongType())])
-    partial = (
-        df.select(col)
-        .where(F.col(col).isNotNull())
-        .mapInPandas(_frequent_in_partition(col, counters), schema)
-        .checkpoint(eager=True)
-    )
-    total = partial.where(F.col(col).isNull()).agg(F.sum("_est")).first()[0] or 0
-    threshold = (min_share - 1.0 / (counters + 1)) * total
-    merged = partial.where(F.col(col).isNotNull()).groupBy(col).agg(F.sum("_est").alias(out))
-    return merged.where((F.col(out) >= F.lit(threshold)) & F.lit(total > 0)).select(
-        col, F.col(out).cast("bigint").alias(out)
-    )
+    top = F.expr(f"approx_top_k({col}, {most}, {counters})")
+    found = df.where(F.col(col).isNotNull()).agg(top.alias("top"), F.count(F.lit(1)).alias("rows"))
+    each = found.select("rows", F.explode("top").alias("found"))
+    return each.select(F.col("found.item").alias(col), F.col("found.count").alias(out), "rows").where(
+        F.col(out) >= min_share * F.col("rows")
+    ).drop("rows")

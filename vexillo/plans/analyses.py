@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vexillo import operators as ops
-from vexillo.functions import decode
+from vexillo.functions import decode, known_code
 from vexillo.schema import (
     ATTRIBUTES,
     COLOURS,
@@ -31,10 +31,9 @@ def _sql_labels(labels) -> str:
 
 
 def _label_counts(df: DataFrame, code: str, labels, what: str, out: str) -> DataFrame:
-    # Count per code first (a fixed-width aggregate), then label the few groups;
-    # a null or unknown code still fails the query, as its group is labelled.
-    counts = ops.count_by(df, [code])
-    return counts.select(decode(code, labels, what).alias(out), "n")
+    # Count per code first (a fixed-width aggregate), then check and label the few groups.
+    counts = ops.count_by(df, [code]).where(known_code(code, labels, what))
+    return counts.select(decode(code, labels).alias(out), "n")
 
 
 def landmass_counts(flags: DataFrame) -> DataFrame:
@@ -370,9 +369,9 @@ def flags_labelled(flags: DataFrame, code_lists: DataFrame) -> DataFrame:
     A null code or one without a label fails the query.
     """
     out = flags.select("flag_id", "name", "landmass", "zone", "language")
-    out = ops.attach_label(out, code_lists, "landmass", "landmass", "landmass_label")
-    out = ops.attach_label(out, code_lists, "zone", "zone", "zone_label")
-    out = ops.attach_label(out, code_lists, "language", "language", "language_label")
+    code_lists = ops.broadcast_if_small(code_lists.distinct(), max_rows=10_000)
+    for code in ("landmass", "zone", "language"):
+        out = ops.attach_label(out, code_lists, code, code, f"{code}_label")
     return out.select("flag_id", "name", "landmass_label", "zone_label", "language_label")
 
 

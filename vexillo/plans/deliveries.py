@@ -11,11 +11,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vexillo import operators as ops
 from vexillo.plans.ingest import KEY
+from vexillo.session import checkpoint_dir
 
-# Production day in a delivered file's path, and the marker of a resent file.
+# Production day in a delivered file's path, and the name of a resent file around its marker.
 PRODUCED_ON_PATTERN = r"inbox/([0-9]{4}/[0-9]{2}/[0-9]{2})/"
-RESENT_SUFFIX = "-resent"
+RESENT_PATTERN = r"^(.*)-resent(\.[^./]*)$"
+#: Resent files whose originals are picked out by a broadcast list; more are joined by shuffling.
+MAX_BROADCAST_FILES = 200_000
 
 # Colour-word columns of the registry.
 COLOUR_WORD_COLUMNS = ("mainhue", "topleft", "botright")
@@ -23,14 +27,14 @@ COLOUR_WORD_COLUMNS = ("mainhue", "topleft", "botright")
 
 def _produced_on(file: str = "file"):
     day = F.regexp_extract(F.col(file), PRODUCED_ON_PATTERN, 1)
-    return F.when(day != "", F.to_date(day, "yyyy/MM/dd"))
+    return F.when(day != "", F.try_to_date(day, "yyyy/MM/dd"))
 
 
 def file_arrival_delays(lines: DataFrame) -> DataFrame:
     """Per delivered file: the day it was produced, when it arrived, the delay in days and its lines.
 
     The delay compares calendar days (arrival in UTC); a file whose path
-    names no day has a null production day and delay.
+    names no day, or one that does not exist, has a null production day and delay.
     """
     per_file = (
         lines.select(*KEY, "arrived_at")
@@ -39,20 +43,22 @@ def file_arrival_delays(lines: DataFrame) -> DataFrame:
         .agg(F.min("arrived_at").alias("arrived_at"), F.count(F.lit(1)).alias("lines"))
     )
     produced = _produced_on()
+    # Counted from the epoch, so that the session's time zone does not matter.
+    arrived_on = F.date_from_unix_date(F.floor(F.unix_micros("arrived_at") / 86_400_000_000).cast("int"))
     return per_file.select(
         "file",
         produced.alias("produced_on"),
         "arrived_at",
-        F.datediff(F.to_date("arrived_at"), produced).alias("delay_days"),
+        F.datediff(arrived_on, produced).alias("delay_days"),
         "lines",
     )
 
 
 FILE_ARRIVAL_DELAYS_SQL = f"""
 SELECT file,
-       CAST(strptime(nullif(regexp_extract(file, '{PRODUCED_ON_PATTERN}', 1), ''), '%Y/%m/%d') AS DATE) AS produced_on,
+       CAST(try_strptime(nullif(regexp_extract(file, '{PRODUCED_ON_PATTERN}', 1), ''), '%Y/%m/%d') AS DATE) AS produced_on,
        min(arrived_at) AS arrived_at,
-       CAST(date_diff('day', CAST(strptime(nullif(regexp_extract(file, '{PRODUCED_ON_PATTERN}', 1), ''), '%Y/%m/%d') AS DATE),
+       CAST(date_diff('day', CAST(try_strptime(nullif(regexp_extract(file, '{PRODUCED_ON_PATTERN}', 1), ''), '%Y/%m/%d') AS DATE),
                       CAST(timezone('UTC', min(arrived_at)) AS DATE)) AS INTEGER) AS delay_days,
        count(DISTINCT "offset") AS lines
 FROM flag_lines GROUP BY file
@@ -62,21 +68,19 @@ FROM flag_lines GROUP BY file
 def resent_file_changes(lines: DataFrame) -> DataFrame:
     """Per resent file: its original, and how many of its lines match, differ from or are absent in it.
 
-    Lines are compared at the same offset. The comparison is a join on
-    (original file, offset), so it spreads over the cluster like any join;
-    an original that never arrived shows every line as absent.
+    Lines are compared at the same offset; an original that never arrived
+    shows every line as absent. Originals without a resent file are left out
+    before anything is shuffled, as long as the list of resent files is small.
     """
-    distinct = lines.select(*KEY, "line").distinct()
-    is_resent = F.col("file").contains(RESENT_SUFFIX + ".")
-    resent = distinct.where(is_resent).select(
-        F.col("file").alias("resent_file"),
-        F.regexp_replace("file", RESENT_SUFFIX + r"(\.[^./]*)$", "$1").alias("original_file"),
-        "offset",
-        F.col("line").alias("resent_line"),
-    )
-    originals = distinct.where(~is_resent).select(
-        F.col("file").alias("original_file"), "offset", F.col("line").alias("original_line")
-    )
+    original_file = F.regexp_replace("file", RESENT_PATTERN, "$1$2")
+    is_resent = F.col("file").rlike(RESENT_PATTERN)
+    checkpoint_dir(lines.sparkSession)
+    names = lines.where(is_resent).select(original_file.alias("original_file")).distinct().checkpoint()
+    resent = lines.where(is_resent).select(
+        F.col("file").alias("resent_file"), original_file.alias("original_file"), "offset", F.col("line").alias("resent_line")
+    ).distinct()
+    originals = lines.select(F.col("file").alias("original_file"), "offset", F.col("line").alias("original_line"))
+    originals = originals.join(ops.broadcast_if_small(names, MAX_BROADCAST_FILES), "original_file", "left_semi").distinct()
     joined = resent.join(originals, ["original_file", "offset"], "left")
     return joined.groupBy("resent_file", "original_file").agg(
         F.count(F.lit(1)).alias("lines"),
@@ -88,10 +92,10 @@ def resent_file_changes(lines: DataFrame) -> DataFrame:
 
 RESENT_FILE_CHANGES_SQL = f"""
 WITH d AS (SELECT DISTINCT file, "offset", line FROM flag_lines),
-r AS (SELECT file AS resent_file, regexp_replace(file, '{RESENT_SUFFIX}(\\.[^./]*)$', '\\1') AS original_file,
+r AS (SELECT file AS resent_file, regexp_replace(file, '{RESENT_PATTERN}', '\\1\\2') AS original_file,
              "offset", line AS resent_line
-      FROM d WHERE contains(file, '{RESENT_SUFFIX}.')),
-o AS (SELECT file AS original_file, "offset", line AS original_line FROM d WHERE NOT contains(file, '{RESENT_SUFFIX}.'))
+      FROM d WHERE regexp_matches(file, '{RESENT_PATTERN}')),
+o AS (SELECT file AS original_file, "offset", line AS original_line FROM d)
 SELECT resent_file, r.original_file, count(*) AS lines,
        count(*) FILTER (WHERE original_line = resent_line) AS same_lines,
        count(*) FILTER (WHERE original_line <> resent_line) AS changed_lines,

@@ -19,9 +19,11 @@ from pyspark.sql import functions as F
 from vexillo import operators as ops
 from vexillo.functions import parse_lines
 from vexillo.schema import CODE_RANGES, FIELD_NAMES, INT_POSITIONS, TEXT_POSITIONS
-from vexillo.sources import read_delivered_text
+from vexillo.sources import path_exists, read_delivered_text
 
 KEY = ("file", "offset")
+#: Up to this many fields, typed fields are shuffled instead of raw lines.
+MOST_NARROW_FIELDS = 10
 
 
 def classified_lines(lines: DataFrame) -> DataFrame:
@@ -50,7 +52,8 @@ def valid_records(lines: DataFrame, columns: Sequence[str] = FIELD_NAMES, dedupe
     the first row per key would need a sort. ``dedupe=False`` suits input
     known to hold no copies, such as lines read straight from text files.
     """
-    source = by_line(lines) if dedupe else lines
+    # Whole records are as wide as their lines; a few fields are much narrower, so they are parsed before any shuffle.
+    source = by_line(lines) if dedupe and len(columns) > MOST_NARROW_FIELDS else lines
     parsed = classified_lines(source).where(F.col("reason").isNull()).select(*KEY, *columns)
     return parsed.distinct() if dedupe else parsed
 
@@ -75,8 +78,7 @@ def flag_quarantine(lines: DataFrame, dedupe: bool = True) -> DataFrame:
     ``dedupe=False`` suits input without copies, such as text files, where
     two equal bad lines of one file are still two lines.
     """
-    source = by_line(lines) if dedupe else lines
-    bad = classified_lines(source).where(F.col("reason").isNotNull()).select(*KEY, "line", "reason")
+    bad = classified_lines(lines).where(F.col("reason").isNotNull()).select(*KEY, "line", "reason")
     return bad.distinct() if dedupe else bad
 
 
@@ -84,11 +86,14 @@ def write_ingest(lines: DataFrame, records_path: str, quarantine_path: str, dedu
     """Writes the typed records and, next to them, the quarantine, from one classification pass.
 
     Both tables are Parquet, with the columns of ``flag_ingest`` and
-    ``flag_quarantine``; existing folders are refused. The classified lines
+    ``flag_quarantine``; existing folders are refused before anything is written. The classified lines
     are kept (memory, then disk) for the two writes and released after, so
     the input is read once; a lost executor's share is recomputed from the
     input. Returns the numbers of records and quarantined lines.
     """
+    for path in (records_path, quarantine_path):
+        if path_exists(lines.sparkSession, path):
+            raise FileExistsError(f"output folder already exists: {path}")
     source = by_line(lines) if dedupe else lines
     classified = classified_lines(source).select(*KEY, "line", "reason", *FIELD_NAMES)
     if dedupe:
@@ -112,7 +117,7 @@ def ingest_audit_by_file(lines: DataFrame) -> DataFrame:
     combine map-side, so a very large file does not land in one task.
     """
     per_line = (
-        classified_lines(by_line(lines))
+        classified_lines(lines)
         .select(*KEY, "arrived_at", F.col("reason").isNull().alias("_valid"))
         .distinct()
     )
@@ -134,8 +139,8 @@ def quarantine_counts_by_reason(lines: DataFrame) -> DataFrame:
 
 
 def approx_name_heavy_hitters(lines: DataFrame, min_share: float = 0.01) -> DataFrame:
-    """Names carrying at least ``min_share`` of the valid lines, with counts within N/2001."""
-    return ops.heavy_hitters(valid_records(lines, ["name"]), "name", min_share)
+    """Names carrying at least ``min_share`` of the valid lines, with estimated counts."""
+    return ops.heavy_hitters(valid_records(lines, ["name"]), "name", min_share, most=max(200, round(2 / min_share)))
 
 
 # The same validation in DuckDB SQL: a CTE named ``classified`` over flag_lines

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,16 +38,14 @@ def design_features(flags: DataFrame) -> DataFrame:
 
 
 def religion_pipeline(trees: int = 12, depth: int = 6, seed: int = 7) -> Pipeline:
-    indexer = StringIndexer(
-        inputCols=list(DESIGN_WORDS), outputCols=[f"{c}_idx" for c in DESIGN_WORDS], handleInvalid="keep"
-    )
-    assembler = VectorAssembler(
-        inputCols=[*DESIGN_COUNTS, *[f"{c}_idx" for c in DESIGN_WORDS]], outputCol="features"
-    )
+    """Hashes the colour words, so that no list of them is needed, and trains the forest on them and the counts."""
+    hasher = FeatureHasher(inputCols=list(DESIGN_WORDS), outputCol="words", numFeatures=128)
+    assembler = VectorAssembler(inputCols=[*DESIGN_COUNTS, "words"], outputCol="features")
+    # One word is one of many hashed features, so every split has to look at a good share of them.
     forest = RandomForestClassifier(
-        labelCol="label", featuresCol="features", numTrees=trees, maxDepth=depth, seed=seed, maxBins=64
+        labelCol="label", featuresCol="features", numTrees=trees, maxDepth=depth, seed=seed, featureSubsetStrategy="onethird"
     )
-    return Pipeline(stages=[indexer, assembler, forest])
+    return Pipeline(stages=[hasher, assembler, forest])
 
 
 def religion_from_design(flags: DataFrame, held_out: float = 0.2, seed: int = 7) -> DataFrame:
@@ -61,15 +59,17 @@ def religion_from_design(flags: DataFrame, held_out: float = 0.2, seed: int = 7)
     bucket = F.pmod(F.xxhash64(F.col("flag_id"), F.lit(seed)), F.lit(10_000)) / 10_000.0
     data = (
         design_features(flags)
-        .withColumn("label", F.col("religion").cast("double"))
         .withColumn("held_out", bucket < held_out)
     )
     train = data.where(F.col("religion").isNotNull() & ~F.col("held_out"))
-    model = religion_pipeline(seed=seed).fit(train)
+    # Whatever numbers the codes are, the forest sees them as 0, 1, 2, ...
+    codes = StringIndexer(inputCol="religion", outputCol="label").fit(train)
+    model = religion_pipeline(seed=seed).fit(codes.transform(train))
+    code = F.get(F.array(*[F.lit(int(label)) for label in codes.labels]), F.col("prediction").cast("int"))
     return model.transform(data).select(
         "flag_id",
         "religion",
-        F.col("prediction").cast("int").alias("predicted"),
+        code.alias("predicted"),
         "held_out",
     )
 

@@ -1,11 +1,10 @@
 """Structured Streaming jobs over arriving delivered lines."""
 
 from vexillo.streaming.jobs import (
-    compact_upserts,
-    distinct_lines,
     line_stream,
     read_appended,
-    read_upserts,
+    read_greatest,
+    read_totals,
     start_color_counts,
     start_ingest,
     start_landmass_counts,
@@ -13,11 +12,10 @@ from vexillo.streaming.jobs import (
 )
 
 __all__ = [
-    "compact_upserts",
-    "distinct_lines",
     "line_stream",
     "read_appended",
-    "read_upserts",
+    "read_greatest",
+    "read_totals",
     "start_color_counts",
     "start_ingest",
     "start_landmass_counts",

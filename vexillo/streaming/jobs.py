@@ -1,163 +1,116 @@
 """Streaming ingest and running results over arriving delivered lines.
 
 The source is a folder that receives delivered-line files (Parquet with the
-columns file, offset, arrived_at, line) in arrival order. Copies of a line
-share every column, arrival time included, so copies are removed with a
-watermark on ``arrived_at`` and ``dropDuplicatesWithinWatermark`` on
-(file, offset): the state holds only the keys of the last ``dedupe_window``
-of arrivals instead of every key ever seen. Lines come in arrival order, so
-no line is ever behind the watermark and nothing is dropped for lateness.
-
-Every micro-batch writes its output into its own ``batch_id=N`` folder and
-overwrites that folder if the batch is replayed after a failure. Together
-with the query's checkpoint this gives each line exactly one effect across
-stops and restarts. Result tables are read back with ``read_upserts``, which
-keeps the newest row per key.
+columns file, offset, arrived_at, line), in any order and however late.
+
+A line is one (file, offset). Every micro-batch drops the copies within it and
+the lines that an earlier batch has stored, which it looks up only among the
+keys of files named like its own. Each batch writes its lines, counts and keys
+into its own ``batch_id=N`` folders, overwrites them if it is replayed after a
+failure, and never counts its own earlier attempt as stored. So every line has
+exactly one effect, without a watermark behind which lines would be lost.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from vexillo.functions import decode, parse_lines
-from vexillo.schema import COLOURS, FIELD_NAMES, FLAG_LINES_SCHEMA, LANDMASS_LABELS_AS_REPORTED
+from vexillo.functions import parse_lines
+from vexillo.plans import analyses
+from vexillo.schema import COLOURS, FIELD_NAMES, FLAG_LINES_SCHEMA
 
 BATCH = "batch_id"
+KEY = ("file", "offset")
+#: No file is too old to be read. The price is that the stream's checkpoint remembers every file it has taken.
+MAX_FILE_AGE = "36500d"
 
 
 def line_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
-    """A stream of the delivered-line files landing in ``source``, oldest first."""
-    reader = spark.readStream.schema(FLAG_LINES_SCHEMA)
+    """A stream of the delivered-line files landing in ``source`` (a folder or a glob), oldest first."""
+    reader = spark.readStream.schema(FLAG_LINES_SCHEMA).option("maxFileAge", MAX_FILE_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(source)
 
 
-def distinct_lines(lines: DataFrame, dedupe_window: str = "2 days") -> DataFrame:
-    """Classified lines, each (file, offset) once; state is bounded by the window.
-
-    Lines are hash-partitioned on (file, offset) before parsing, so a large
-    arriving file is parsed on every core, and the dedupe state, which is
-    partitioned on the same key, needs no further exchange.
-    """
-    keyed = lines.withWatermark("arrived_at", dedupe_window).repartition("file", "offset")
-    parsed = parse_lines(keyed, "line", keep=("file", "offset", "arrived_at"))
-    return parsed.dropDuplicatesWithinWatermark(["file", "offset"])
-
-
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{BATCH}={batch_id}")
 
 
-def _start(
-    frame: DataFrame, handle, checkpoint: str, mode: str, once: bool, state_partitions: int | None
-) -> StreamingQuery:
-    """Starts a foreachBatch query.
+def _new_lines(parsed: DataFrame, seen_path: str, batch_id: int) -> DataFrame:
+    """The batch's lines, each once, that no earlier batch has stored; their keys are stored in ``seen_path``."""
+    lines = parsed.distinct()
+    if batch_id:
+        first, last = parsed.agg(F.min("file"), F.max("file")).first()
+        seen = parsed.sparkSession.read.schema(f"file string, offset long, {BATCH} long").parquet(seen_path)
+        seen = seen.where((F.col(BATCH) < batch_id) & F.col("file").between(F.lit(first), F.lit(last)))
+        lines = lines.join(seen.select(*KEY), list(KEY), "left_anti")
+    lines = lines.persist()
+    _write_batch(lines.select(*KEY), seen_path, batch_id)
+    return lines
 
-    ``state_partitions`` sets how many partitions the stateful operators use.
-    A query fixes that number in its checkpoint on first start and keeps it
-    across restarts; size it to the stream's volume (each partition is a
-    state store that every micro-batch loads and commits). ``None`` takes
-    the session's shuffle partitions.
-    """
-    writer = frame.writeStream.outputMode(mode).foreachBatch(handle).option("checkpointLocation", checkpoint)
+
+def _start(lines: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str, once: bool) -> StreamingQuery:
+    writer = lines.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="10 seconds")
-    if state_partitions is None:
-        return writer.start()
-    conf = frame.sparkSession.conf
-    previous = conf.get("spark.sql.shuffle.partitions")
-    conf.set("spark.sql.shuffle.partitions", str(state_partitions))
-    try:
-        return writer.start()  # the query copies the session settings when it starts
-    finally:
-        conf.set("spark.sql.shuffle.partitions", previous)
+    return writer.start()
 
 
 def start_ingest(
-    lines: DataFrame,
-    records_path: str,
-    quarantine_path: str,
-    checkpoint: str,
-    once: bool = False,
-    dedupe_window: str = "2 days",
-    state_partitions: int | None = None,
+    lines: DataFrame, records_path: str, quarantine_path: str, checkpoint: str, once: bool = False
 ) -> StreamingQuery:
     """Appends typed records and quarantined lines as files arrive.
 
     Records have the columns of ``flag_ingest``; the quarantine those of
-    ``flag_quarantine``. ``once`` processes what is there and stops.
+    ``flag_quarantine``. ``once`` processes what is there and stops. The keys
+    of stored lines are kept next to the records, in ``<records_path>-seen``.
     """
-    distinct = distinct_lines(lines, dedupe_window)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        _write_batch(batch.where(F.col("reason").isNull()).select("file", "offset", *FIELD_NAMES), records_path, batch_id)
-        _write_batch(
-            batch.where(F.col("reason").isNotNull()).select("file", "offset", "line", "reason"),
-            quarantine_path,
-            batch_id,
-        )
-        batch.unpersist()
-
-    return _start(distinct, handle, checkpoint, "append", once, state_partitions)
+        new = _new_lines(parse_lines(batch, "line", keep=KEY), f"{records_path.rstrip('/')}-seen", batch_id)
+        _write_batch(new.where(F.col("reason").isNull()).select(*KEY, *FIELD_NAMES), records_path, batch_id)
+        _write_batch(new.where(F.col("reason").isNotNull()).select(*KEY, "line", "reason"), quarantine_path, batch_id)
+        new.unpersist()
 
+    return _start(lines, handle, checkpoint, once)
 
-def _valid(lines: DataFrame, dedupe_window: str) -> DataFrame:
-    return distinct_lines(lines, dedupe_window).where(F.col("reason").isNull())
 
-
-def _start_upserts(
-    frame: DataFrame, path: str, checkpoint: str, once: bool, state_partitions: int | None
+def _start_counts(
+    lines: DataFrame, fields: tuple[str, ...], count: Callable[[DataFrame], DataFrame], path: str, checkpoint: str, once: bool
 ) -> StreamingQuery:
+    """Writes ``count`` of every batch's new valid lines; only the key and ``fields`` of a line are kept for it."""
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch, path, batch_id)
+        valid = parse_lines(batch, "line", keep=KEY).where(F.col("reason").isNull()).select(*KEY, *fields)
+        new = _new_lines(valid, f"{path.rstrip('/')}-seen", batch_id)
+        _write_batch(count(new), path, batch_id)
+        new.unpersist()
 
-    return _start(frame, handle, checkpoint, "update", once, state_partitions)
+    return _start(lines, handle, checkpoint, once)
 
 
-def start_landmass_counts(
-    lines: DataFrame,
-    result_path: str,
-    checkpoint: str,
-    once: bool = False,
-    dedupe_window: str = "2 days",
-    state_partitions: int | None = None,
-) -> StreamingQuery:
-    """Running valid lines per landmass label (as the landmass report labels them)."""
-    label = decode("landmass", LANDMASS_LABELS_AS_REPORTED, "landmass").alias("landmass_name")
-    counts = _valid(lines, dedupe_window).groupBy(label).agg(F.count(F.lit(1)).alias("n"))
-    return _start_upserts(counts, result_path, checkpoint, once, state_partitions)
-
-
-def start_color_counts(
-    lines: DataFrame,
-    result_path: str,
-    checkpoint: str,
-    once: bool = False,
-    dedupe_window: str = "2 days",
-    state_partitions: int | None = None,
-) -> StreamingQuery:
-    """Running valid lines with each colour field exactly 1 (one row per colour)."""
-    flagged = _valid(lines, dedupe_window).select(
-        F.explode(F.array(*[F.when(F.col(c) == 1, F.lit(c)) for c in COLOURS])).alias("color")
-    )
-    counts = flagged.where(F.col("color").isNotNull()).groupBy("color").agg(F.count(F.lit(1)).alias("n"))
-    return _start_upserts(counts, result_path, checkpoint, once, state_partitions)
-
-
-def start_population_by_country(
-    lines: DataFrame,
-    result_path: str,
-    checkpoint: str,
-    once: bool = False,
-    dedupe_window: str = "2 days",
-    state_partitions: int | None = None,
-) -> StreamingQuery:
-    """Per name, the greatest population seen so far; only changed names are written per batch."""
-    best = _valid(lines, dedupe_window).groupBy("name").agg(F.max("population").alias("population"))
-    return _start_upserts(best, result_path, checkpoint, once, state_partitions)
+def start_landmass_counts(lines: DataFrame, result_path: str, checkpoint: str, once: bool = False) -> StreamingQuery:
+    """Valid lines per landmass label (as the landmass report labels them); read them with ``read_totals``."""
+    return _start_counts(lines, ("landmass",), analyses.landmass_counts, result_path, checkpoint, once)
+
+
+def start_color_counts(lines: DataFrame, result_path: str, checkpoint: str, once: bool = False) -> StreamingQuery:
+    """Valid lines with each colour field exactly 1; read them with ``read_totals``."""
+    return _start_counts(lines, COLOURS, analyses.color_counts, result_path, checkpoint, once)
+
+
+def start_population_by_country(lines: DataFrame, result_path: str, checkpoint: str, once: bool = False) -> StreamingQuery:
+    """The greatest population per name in every batch; read them with ``read_greatest``. Copies change no maximum."""
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        valid = parse_lines(batch, "line", keep=KEY).where(F.col("reason").isNull())
+        _write_batch(analyses.population_by_country(valid), result_path, batch_id)
+
+    return _start(lines, handle, checkpoint, once)
 
 
 def read_appended(spark: SparkSession, path: str) -> DataFrame:
@@ -165,28 +118,12 @@ def read_appended(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).drop(BATCH)
 
 
-def read_upserts(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
-    """The newest row per key of an upserted stream result table."""
-    table = spark.read.parquet(path)
-    values = [c for c in table.columns if c not in keys and c != BATCH]
-    newest = F.max_by(F.struct(*values), F.col(BATCH))
-    return table.groupBy(*keys).agg(newest.alias("_v")).select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
+def read_totals(spark: SparkSession, path: str) -> DataFrame:
+    """The counts ``n`` of all batches so far, added up per key."""
+    table = read_appended(spark, path)
+    return table.groupBy(*(c for c in table.columns if c != "n")).agg(F.sum("n").alias("n"))
 
 
-def compact_upserts(spark: SparkSession, path: str, keys: list[str], target: str) -> int:
-    """Writes the newest row per key of an upserted result table into a new table; returns its rows.
-
-    Readers of a long-running stream's result can switch to the compacted
-    table instead of resolving every batch folder again. The newest batch
-    number is kept in the batch column, so rows of later batches resolve
-    against the compacted rows by the same rule (the newest batch wins).
-    The source folder is left as it is, and an existing target is refused.
-    """
-    table = spark.read.parquet(path)
-    values = [c for c in table.columns if c not in keys and c != BATCH]
-    newest = F.max_by(F.struct(*values, BATCH), F.col(BATCH))
-    compacted = table.groupBy(*keys).agg(newest.alias("_v")).select(
-        *keys, *[F.col(f"_v.{v}").alias(v) for v in values], F.col(f"_v.{BATCH}").alias(BATCH)
-    )
-    compacted.write.mode("errorifexists").parquet(target)
-    return spark.read.parquet(target).count()
+def read_greatest(spark: SparkSession, path: str, key: str, value: str) -> DataFrame:
+    """The greatest ``value`` per ``key`` over all batches so far."""
+    return read_appended(spark, path).groupBy(key).agg(F.max(value).alias(value))
