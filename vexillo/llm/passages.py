@@ -100,7 +100,7 @@ def paragraphs(texts: list[str | None]) -> Paragraphs:
     return Paragraphs(own, middle - np.searchsorted(within, own), start, stop, shingles)
 
 
-def in_steps(texts: list[str | None], characters: int = 1 << 21) -> Iterator[tuple[int, int]]:
+def in_steps(texts: list[str | None], characters: int = 1 << 20) -> Iterator[tuple[int, int]]:
     """Ranges of ``texts`` that hold about this many characters, or a single longer text."""
     start = size = 0
     for i, text in enumerate(texts):

@@ -25,9 +25,9 @@ from vexillo.session import checkpoint_dir
 
 BITS = 64
 #: Emitted values that one task compares at once.
-VALUES_PER_GROUP = 2_000_000
+VALUES_PER_GROUP = 1_000_000
 #: Fingerprints whose values a task holds at a time.
-FINGERPRINTS_PER_STEP = 4096
+FINGERPRINTS_PER_STEP = 1024
 #: Rows of hashes whose bits are counted at a time.
 HASHES_PER_STEP = 1 << 14
 
