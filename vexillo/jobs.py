@@ -8,10 +8,13 @@ first and count each (file, offset) once.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
-from vexillo.plans import analyses, deliveries, ingest, reports
+from vexillo.plans import analyses, deliveries, ingest, registry, reports
 from vexillo.plans.model import religion_from_design as _religion_from_design
+from vexillo.session import checkpoint_dir
 from vexillo.sources import read_code_lists, read_flag_lines, read_flags
 
 
@@ -165,6 +168,10 @@ def quarantine_counts_by_reason(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.quarantine_counts_by_reason(read_flag_lines(spark, folder))
 
 
+def quarantine_by_file_and_reason(spark: SparkSession, folder: str) -> DataFrame:
+    return ingest.quarantine_by_file_and_reason(read_flag_lines(spark, folder))
+
+
 def approx_name_heavy_hitters(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.approx_name_heavy_hitters(read_flag_lines(spark, folder))
 
@@ -232,9 +239,41 @@ def file_arrival_delays(spark: SparkSession, folder: str) -> DataFrame:
     return deliveries.file_arrival_delays(read_flag_lines(spark, folder))
 
 
+def late_files(spark: SparkSession, folder: str) -> DataFrame:
+    return deliveries.late_files(read_flag_lines(spark, folder))
+
+
 def resent_file_changes(spark: SparkSession, folder: str) -> DataFrame:
     return deliveries.resent_file_changes(read_flag_lines(spark, folder))
 
 
 def colour_word_variants(spark: SparkSession, folder: str) -> DataFrame:
     return deliveries.colour_word_variants(read_flags(spark, folder))
+
+
+# Keeping the registry.
+def _written(df: DataFrame, path: str | None) -> DataFrame:
+    """Writes ``df`` to a new folder, by default one in the checkpoint folder, and reads it back."""
+    path = path or f"{checkpoint_dir(df.sparkSession).rstrip('/')}/registry-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def registry_refresh(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    return _written(registry.registry_refresh(read_flags(spark, folder), read_flag_lines(spark, folder)), output)
+
+
+def registry_history(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    return _written(registry.registry_history(read_flags(spark, folder)), output)
+
+
+def name_crosswalk(spark: SparkSession, folder: str) -> DataFrame:
+    return registry.name_crosswalk(read_flags(spark, folder), read_flag_lines(spark, folder))
+
+
+def speakers_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return registry.speakers_by_month(read_flags(spark, folder), read_code_lists(spark, folder))
+
+
+def flag_element_sets(spark: SparkSession, folder: str) -> DataFrame:
+    return registry.flag_element_sets(read_flags(spark, folder))

@@ -12,13 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vexillo import operators as ops
-from vexillo.plans.ingest import KEY
+from vexillo.plans.ingest import CLASSIFIED_LINES_SQL, KEY, classified_lines
+from vexillo.schema import LANDMASS_LABELS
 from vexillo.session import checkpoint_dir
 
 # Production day in a delivered file's path, and the name of a resent file around its marker.
 PRODUCED_ON_PATTERN = r"inbox/([0-9]{4}/[0-9]{2}/[0-9]{2})/"
 RESENT_PATTERN = r"^(.*)-resent(\.[^./]*)$"
-#: Resent files whose originals are picked out by a broadcast list; more are joined by shuffling.
+#: Files picked out by a broadcast list; more are joined by shuffling.
 MAX_BROADCAST_FILES = 200_000
 
 # Colour-word columns of the registry.
@@ -30,6 +31,12 @@ def _produced_on(file: str = "file"):
     return F.when(day != "", F.try_to_date(day, "yyyy/MM/dd"))
 
 
+def _delay_days(file: str = "file", arrived_at: str = "arrived_at"):
+    # Counted from the epoch, so that the session's time zone does not matter.
+    arrived_on = F.date_from_unix_date(F.floor(F.unix_micros(arrived_at) / 86_400_000_000).cast("int"))
+    return F.datediff(arrived_on, _produced_on(file))
+
+
 def file_arrival_delays(lines: DataFrame) -> DataFrame:
     """Per delivered file: the day it was produced, when it arrived, the delay in days and its lines.
 
@@ -43,13 +50,11 @@ def file_arrival_delays(lines: DataFrame) -> DataFrame:
         .agg(F.min("arrived_at").alias("arrived_at"), F.count(F.lit(1)).alias("lines"))
     )
     produced = _produced_on()
-    # Counted from the epoch, so that the session's time zone does not matter.
-    arrived_on = F.date_from_unix_date(F.floor(F.unix_micros("arrived_at") / 86_400_000_000).cast("int"))
     return per_file.select(
         "file",
         produced.alias("produced_on"),
         "arrived_at",
-        F.datediff(arrived_on, produced).alias("delay_days"),
+        _delay_days().alias("delay_days"),
         "lines",
     )
 
@@ -65,6 +70,37 @@ FROM flag_lines GROUP BY file
 """
 
 
+def late_files(lines: DataFrame, service_days: int = 1) -> DataFrame:
+    """Files that arrived more than ``service_days`` after the day they were produced, with their valid lines per landmass.
+
+    A file arrives with its last line. Only the lines of late files are
+    parsed. Files whose path names no real day are left out.
+    """
+    checkpoint_dir(lines.sparkSession)
+    arrivals = lines.groupBy("file").agg(F.max("arrived_at").alias("arrived_at"))
+    late = arrivals.withColumn("delay_days", _delay_days()).where(F.col("delay_days") > service_days).checkpoint()
+    carried = lines.join(ops.broadcast_if_small(late.select("file"), MAX_BROADCAST_FILES), "file", "left_semi")
+    valid = classified_lines(carried).where(F.col("reason").isNull()).select(*KEY, "landmass").distinct()
+    landmasses = {label.lower(): F.count_if(F.col("landmass") == code) for code, label in enumerate(LANDMASS_LABELS, 1)}
+    counts = valid.groupBy("file").agg(F.count("*").alias("valid_lines"), *(n.alias(label) for label, n in landmasses.items()))
+    return late.join(counts, "file", "left").fillna(0, ["valid_lines", *landmasses])
+
+
+_LANDMASS_COUNTS_SQL = ", ".join(
+    f"count(*) FILTER (WHERE reason IS NULL AND landmass = {code}) AS {label.lower()}" for code, label in enumerate(LANDMASS_LABELS, 1)
+)
+LATE_FILES_SQL = f"""
+WITH {CLASSIFIED_LINES_SQL},
+delays AS (
+  SELECT file, max(arrived_at) AS arrived,
+         CAST(date_diff('day', CAST(try_strptime(nullif(regexp_extract(file, '{PRODUCED_ON_PATTERN}', 1), ''), '%Y/%m/%d') AS DATE),
+                        CAST(timezone('UTC', max(arrived_at)) AS DATE)) AS INTEGER) AS delay_days
+  FROM flag_lines GROUP BY file)
+SELECT file, arrived AS arrived_at, delay_days, count(*) FILTER (WHERE reason IS NULL) AS valid_lines, {_LANDMASS_COUNTS_SQL}
+FROM delays JOIN classified USING (file) WHERE delay_days > 1 GROUP BY file, arrived, delay_days
+"""
+
+
 def resent_file_changes(lines: DataFrame) -> DataFrame:
     """Per resent file: its original, and how many of its lines match, differ from or are absent in it.
 

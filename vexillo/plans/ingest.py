@@ -138,6 +138,12 @@ def quarantine_counts_by_reason(lines: DataFrame) -> DataFrame:
     )
 
 
+def quarantine_by_file_and_reason(lines: DataFrame) -> DataFrame:
+    """Per delivered file and rejection reason that occurs in it: the invalid lines."""
+    bad = classified_lines(lines).where(F.col("reason").isNotNull()).select(*KEY, "reason").distinct()
+    return ops.count_by(bad, ["file", "reason"], "lines")
+
+
 def approx_name_heavy_hitters(lines: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Names carrying at least ``min_share`` of the valid lines, with estimated counts."""
     return ops.heavy_hitters(valid_records(lines, ["name"]), "name", min_share, most=max(200, round(2 / min_share)))
@@ -199,3 +205,8 @@ WITH {CLASSIFIED_LINES_SQL}
 SELECT reason, count(*) AS lines, count(DISTINCT file) AS files
 FROM classified WHERE reason IS NOT NULL GROUP BY reason
 """
+
+QUARANTINE_BY_FILE_AND_REASON_SQL = f"""
+WITH {CLASSIFIED_LINES_SQL}
+SELECT file, reason, count(*) AS lines FROM classified WHERE reason IS NOT NULL GROUP BY file, reason
+"""
