@@ -1,9 +1,9 @@
-"""The sentences of a text and the short paragraphs by which repeated passages are recognised.
+"""The words of a text and the short paragraphs by which repeated passages are recognised.
 
-A paragraph here is a sentence with its two neighbours, taken wherever the
-sentence's hash is smaller than both of theirs. That depends on nothing but
-the three sentences, so a passage gives the same paragraphs wherever it
-stands, also in the middle of another text's line.
+A paragraph here is a run of ``LENGTH`` words. Of every ``WINDOW`` successive
+runs of a text, the one whose middle has the smallest hash is taken. That
+depends on nothing but the words, so texts that share ``LENGTH + WINDOW - 1``
+words in a row always share a paragraph, wherever in them the passage stands.
 """
 
 from __future__ import annotations
@@ -15,12 +15,11 @@ from zlib import crc32
 
 import numpy as np
 
-#: Words per shingle, and the fewest words of a paragraph worth comparing.
-SHINGLE, LEAST_WORDS = 5, 10
+#: Words per shingle and per paragraph, and runs of which one is taken.
+SHINGLE, LENGTH, WINDOW = 5, 18, 33
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
-_LINE_END = b"\0"
-_ENDS = np.isin(np.arange(256), list(b".!?"))
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
+_LOW = np.uint64(0xFFFFFFFF)
 
 
 def _mix(values: np.ndarray, seed: int = 0) -> np.ndarray:
@@ -30,29 +29,42 @@ def _mix(values: np.ndarray, seed: int = 0) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
+def word_codes(text: str | None) -> list[int]:
+    """A 32-bit code for every word of a text; a null text has none."""
+    return [crc32(word) for word in (text or "").encode("utf-8", "replace").split()]
+
+
+def shingle_hashes(codes: np.ndarray) -> np.ndarray:
+    """A hash of every ``SHINGLE`` successive word codes."""
+    n = max(len(codes) - SHINGLE + 1, 0)
+    shingles = codes[:n]
+    for i in range(1, SHINGLE):
+        shingles = _mix(shingles * _FACTOR + codes[i : n + i])
+    return shingles
+
+
 class Paragraphs(NamedTuple):
-    """Paragraphs of several texts, each by its text's number and its middle sentence in that text.
+    """Paragraphs of several texts, each by its text's number and its first word's place in that text.
 
-    ``shingles`` are those of all the texts; a paragraph's go from ``start`` up to ``stop``.
+    ``shingles`` are those of all the texts; a paragraph's begin at ``start``.
     """
 
     text: np.ndarray
-    sentence: np.ndarray
+    at: np.ndarray
     start: np.ndarray
-    stop: np.ndarray
     shingles: np.ndarray
 
     def hashes(self) -> np.ndarray:
         """One hash per paragraph, equal for equal word sequences."""
         total = np.append(np.uint64(0), np.cumsum(_mix(self.shingles, 1)))
-        return _mix(total[self.stop] - total[self.start])
+        return _mix(total[self.start + LENGTH - SHINGLE + 1] - total[self.start])
 
     def bands(self, bands: int, rows: int) -> np.ndarray:
         """MinHash bands (paragraphs x bands): each joins the smallest shingle hashes under ``rows`` orders."""
-        out = np.empty((len(self.sentence), bands), dtype=np.uint64)
-        ranges = np.stack([self.start, self.stop], axis=1).ravel()
+        out = np.empty((len(self.at), bands), dtype=np.uint64)
+        ranges = np.stack([self.start, self.start + LENGTH - SHINGLE + 1], axis=1).ravel()
         for band in range(bands):
-            joined = np.full(len(self.sentence), band, dtype=np.uint64)
+            joined = np.full(len(self.at), band, dtype=np.uint64)
             for row in range(rows):
                 order = np.append(_mix(self.shingles, 2 + band * rows + row), np.uint64(0))
                 joined = _mix(joined * _FACTOR + np.minimum.reduceat(order, ranges)[::2])
@@ -60,44 +72,35 @@ class Paragraphs(NamedTuple):
         return out
 
 
-def _words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For all words of the texts in a row: a code and the text's number, and the first word of every sentence and the end."""
-    tokens, sizes = [], []
-    for data in texts:
-        found = data.replace(b"\n", b" \0 ").split()
-        found.append(_LINE_END)
-        tokens += found
-        sizes.append(len(found))
-    codes = np.fromiter(map(crc32, tokens), dtype=np.uint64, count=len(tokens))
-    ends = _ENDS[np.frombuffer(b"".join([t[-1:] for t in tokens]), dtype=np.uint8)]
-    line_end = codes == crc32(_LINE_END)
-    ends[:-1] |= line_end[1:]
-    words = np.flatnonzero(~line_end)
-    text = np.repeat(np.arange(len(texts)), sizes)[words]
-    return codes[words], text, np.append(0, np.flatnonzero(ends[words]) + 1)
+def _window_minima(keys: np.ndarray) -> np.ndarray:
+    span = 1
+    while span * 2 <= WINDOW:
+        keys = np.minimum(keys[:-span], keys[span:])
+        span *= 2
+    rest = WINDOW - span
+    return np.minimum(keys[: len(keys) - rest], keys[rest:]) if rest else keys
 
 
 def paragraphs(texts: list[str | None]) -> Paragraphs:
-    """The paragraphs of whole texts, of ``LEAST_WORDS`` words or more; null and short texts have none."""
-    codes, text, bounds = _words([(t or "").encode("utf-8", "replace") for t in texts])
-    if len(codes) < SHINGLE:
-        nothing = np.zeros(0, dtype=np.int64)
-        return Paragraphs(nothing, nothing, nothing, nothing, codes[:0])
-    shingles = codes[: len(codes) - SHINGLE + 1]
-    for i in range(1, SHINGLE):
-        shingles = _mix(shingles * _FACTOR + codes[i : len(codes) - SHINGLE + 1 + i])
-    hashes = np.add.reduceat(_mix(codes, 99), bounds[:-1])
-    within = text[bounds[:-1]]
-    # A text's first and last sentence have one neighbour only.
-    joined = np.concatenate([[False], within[1:] == within[:-1], [False]])
-    before, after = np.roll(hashes, 1), np.roll(hashes, -1)
-    middle = np.flatnonzero((~joined[:-1] | (hashes <= before)) & (~joined[1:] | (hashes < after)))
-    start = bounds[middle - joined[middle]]
-    stop = bounds[middle + 1 + joined[middle + 1]]
-    long_enough = stop - start >= LEAST_WORDS
-    middle, start, stop = middle[long_enough], start[long_enough], stop[long_enough] - SHINGLE + 1
-    own = within[middle]
-    return Paragraphs(own, middle - np.searchsorted(within, own), start, stop, shingles)
+    """The paragraphs of whole texts; texts of fewer than ``LENGTH`` words have none."""
+    words = [word_codes(t) for t in texts]
+    sizes = np.array([len(w) for w in words], dtype=np.int64)
+    codes = np.fromiter((code for w in words for code in w), dtype=np.uint64, count=int(sizes.sum()))
+    shingles = shingle_hashes(codes)
+    runs = np.maximum(sizes - LENGTH + 1, 0)
+    text = np.repeat(np.arange(len(texts)), runs)
+    order = np.arange(len(text))
+    at = order - (np.cumsum(runs) - runs)[text]
+    start = (np.cumsum(sizes) - sizes)[text] + at
+    if not len(order):
+        return Paragraphs(text, at, start, shingles)
+    # Room after each text's keys keeps every window within one text. Of equal hashes the last is taken.
+    keys = np.full(len(order) + WINDOW * len(texts), np.iinfo(np.uint64).max, dtype=np.uint64)
+    place = order + WINDOW * text
+    keys[place] = (_mix(shingles[start + (LENGTH - SHINGLE) // 2], 99) & ~_LOW) | (_LOW - order.astype(np.uint64))
+    whole = (at == 0) | (at + WINDOW <= runs[text])
+    taken = np.unique(_LOW - (_window_minima(keys)[place[whole]] & _LOW)).astype(np.int64)
+    return Paragraphs(text[taken], at[taken], start[taken], shingles)
 
 
 def in_steps(texts: list[str | None], characters: int = 1 << 20) -> Iterator[tuple[int, int]]:
@@ -112,20 +115,18 @@ def in_steps(texts: list[str | None], characters: int = 1 << 20) -> Iterator[tup
         yield start, len(texts)
 
 
-def without_sentences(text: str, removed: list[tuple[int, int]]) -> tuple[str, int]:
-    """``text`` without the sentences from ``first`` up to ``last`` of every range, and how many words that removes.
+def without_words(text: str, removed: list[tuple[int, int]]) -> str:
+    """``text`` without the words from ``first`` up to ``last`` of every range.
 
     White space before a removed range goes with it; everything else stays as it is.
     """
+    if not removed:
+        return text
     data = text.encode("utf-8", "replace")
-    words = [w.span() for w in WORD.finditer(data) if w[0] != _LINE_END]
-    _, _, bounds = _words([data])
-    kept, at, count = [], 0, 0
+    words = [w.span() for w in WORD.finditer(data)]
+    kept, at = [], 0
     for first, last in removed:
-        start, stop = int(bounds[first]), int(bounds[min(last + 1, len(bounds) - 1)])
-        kept.append(data[at : words[start - 1][1] if start else 0])
-        at = words[stop - 1][1]
-        count += stop - start
-    kept.append(data[at:])
-    rest = b"".join(kept).decode("utf-8")
-    return (rest.lstrip() if removed and removed[0][0] == 0 else rest), count
+        kept.append(data[at : words[first - 1][1] if first else 0])
+        at = words[last - 1][1]
+    rest = b"".join([*kept, data[at:]])
+    return (rest.lstrip() if removed[0][0] == 0 else rest).decode("utf-8")
