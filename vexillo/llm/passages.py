@@ -17,6 +17,8 @@ import numpy as np
 
 #: Words per shingle and per paragraph, and runs of which one is taken.
 SHINGLE, LENGTH, WINDOW = 5, 18, 33
+#: Which of a paragraph's shingles decides whether it is taken.
+MIDDLE = (LENGTH - SHINGLE) // 2
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _LOW = np.uint64(0xFFFFFFFF)
@@ -59,6 +61,14 @@ class Paragraphs(NamedTuple):
         total = np.append(np.uint64(0), np.cumsum(_mix(self.shingles, 1)))
         return _mix(total[self.start + LENGTH - SHINGLE + 1] - total[self.start])
 
+    def every_second(self) -> np.ndarray:
+        """The numbers of about half the paragraphs, chosen by the shingle in their middle."""
+        return np.flatnonzero(_mix(self.shingles[self.start + MIDDLE], 98) & np.uint64(1))
+
+    def take(self, chosen: np.ndarray) -> Paragraphs:
+        """The paragraphs of these numbers."""
+        return Paragraphs(self.text[chosen], self.at[chosen], self.start[chosen], self.shingles)
+
     def bands(self, bands: int, rows: int) -> np.ndarray:
         """MinHash bands (paragraphs x bands): each joins the smallest shingle hashes under ``rows`` orders."""
         out = np.empty((len(self.at), bands), dtype=np.uint64)
@@ -97,7 +107,7 @@ def paragraphs(texts: list[str | None]) -> Paragraphs:
     # Room after each text's keys keeps every window within one text. Of equal hashes the last is taken.
     keys = np.full(len(order) + WINDOW * len(texts), np.iinfo(np.uint64).max, dtype=np.uint64)
     place = order + WINDOW * text
-    keys[place] = (_mix(shingles[start + (LENGTH - SHINGLE) // 2], 99) & ~_LOW) | (_LOW - order.astype(np.uint64))
+    keys[place] = (_mix(shingles[start + MIDDLE], 99) & ~_LOW) | (_LOW - order.astype(np.uint64))
     whole = (at == 0) | (at + WINDOW <= runs[text])
     taken = np.unique(_LOW - (_window_minima(keys)[place[whole]] & _LOW)).astype(np.int64)
     return Paragraphs(text[taken], at[taken], start[taken], shingles)
