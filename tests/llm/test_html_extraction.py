@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import random
 
+import pytest
+
 from tests.llm.test_corpus_operators import sentences, words
 from vexillo.llm import html_extraction
+from vexillo.llm.dom import Page
 
 
 def page(seed: int) -> tuple[str, str]:
@@ -33,3 +36,22 @@ def test_held_out_pages_and_odd_ones(spark):
     assert sum(got[i] == text for i, (_, text) in enumerate(held_out)) >= 57
     assert len(got) == len(rows) and got[60] == got[61] == ""
     assert html_extraction.with_main_text(pages.limit(0), model).count() == 0
+
+
+@pytest.mark.parametrize(
+    ("html", "texts"),
+    [
+        ("<html><head><title>t</title><body><p>one<p>two</body></html>", ["one", "two"]),
+        ("<head><title>t</title><meta name=a><style>b</style><p>one</p>two", ["one", "two"]),
+        ("<head><title>t</title>one", ["one"]),
+        ("<head><noscript><img src=a>b</noscript><title>t</title></head><p>one", ["one"]),
+        ("<p>one<svg/> two</p><p>three</p>", ["one two", "three"]),
+        ("<svg><path/><g><svg></svg>a</g></svg><p>one", ["one"]),
+        ("<div><button>a</div><p>one</p>", ["one"]),
+        ("<div><button><div>a</div>b</button>one</div>", ["one"]),
+        ("<div><button>a<button>b</button>one</div>", ["one"]),
+        ("<ul><li><select><option>a<option>b</ul><p>one", ["one"]),
+    ],
+)
+def test_hidden_elements_end_where_they_should(html, texts):
+    assert [text for text in Page(html).text if text is not None] == texts

@@ -7,6 +7,8 @@ from html.parser import HTMLParser
 
 #: Elements whose content is never shown as text of the page.
 HIDDEN = frozenset("head script style noscript template svg iframe object select textarea button datalist".split())
+#: Elements that may stand in a page's head; any other ends it.
+IN_HEAD = frozenset("html head title base basefont bgsound link meta noframes noscript script style template".split())
 #: Elements that stand within a line of text; all others separate blocks.
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small span "
@@ -32,6 +34,7 @@ class Page(HTMLParser):
         self.features: list[set[str]] = [{"tag page"}]
         self.text: list[str | None] = [None]
         self._open: list[tuple[str, int]] = [("page", 0)]
+        #: The hidden element that is open, if any, and all that is open in it.
         self._hidden: list[str] = []
         self._pieces: list[str] = []
         self._linked = 0
@@ -56,8 +59,12 @@ class Page(HTMLParser):
         self.text.append(text)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self._hidden[:1] == ["head"] and (tag == "body" or (len(self._hidden) == 1 and tag not in IN_HEAD)):
+            self._hidden.clear()
+        if tag == "button" and tag in self._hidden:
+            del self._hidden[self._hidden.index(tag) :]
         if self._hidden or tag in HIDDEN:
-            if tag in HIDDEN:
+            if tag not in VOID:
                 self._hidden.append(tag)
         elif tag in INLINE:
             self._in_link |= tag == "a"
@@ -82,14 +89,22 @@ class Page(HTMLParser):
             self._open.append((tag, len(self.parent) - 1))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        # A slash closes only elements that are empty anyway.
-        self.handle_starttag(tag, attrs)
+        # A slash closes only drawings, what is in them, and elements that are empty anyway.
+        if tag != "svg" and "svg" not in self._hidden:
+            self.handle_starttag(tag, attrs)
+        elif self._hidden == ["head"]:
+            self._hidden.clear()
 
     def handle_endtag(self, tag: str) -> None:
+        if tag in self._hidden:
+            while self._hidden.pop() != tag:
+                pass
+            return
+        if self._hidden and any(tag == t for t, _ in self._open[1:]):
+            self._hidden.clear()  # what is hidden ends with the element around it
         if self._hidden:
-            if tag in self._hidden:
-                del self._hidden[self._hidden.index(tag) :]
-        elif tag == "a":
+            return
+        if tag == "a":
             self._in_link = False
         elif tag not in INLINE and any(tag == t for t, _ in self._open[1:]):
             self._end_run()
@@ -97,6 +112,8 @@ class Page(HTMLParser):
                 pass
 
     def handle_data(self, data: str) -> None:
+        if self._hidden == ["head"] and data.strip():
+            self._hidden.clear()
         if not self._hidden:
             self._pieces.append(data)
             if self._in_link:
