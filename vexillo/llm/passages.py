@@ -1,9 +1,10 @@
-"""The words of a text and the short paragraphs by which repeated passages are recognised.
+"""The words of a text, and the runs and paragraphs by which repeated passages are recognised.
 
-A paragraph here is a run of ``LENGTH`` words. Of every ``WINDOW`` successive
-runs of a text, the one whose middle has the smallest hash is taken. That
-depends on nothing but the words, so texts that share ``LENGTH + WINDOW - 1``
-words in a row always share a paragraph, wherever in them the passage stands.
+A run has ``LENGTH`` words. Of every ``WINDOW`` successive runs of a text, the
+one whose middle has the smallest hash is taken. That depends on nothing but
+the words, so texts that share a stretch of ``STRETCH`` words always share a
+run, wherever in them the passage stands. Paragraphs are whole lines of at
+least as many words; they are recognised also where single words differ.
 """
 
 from __future__ import annotations
@@ -15,9 +16,11 @@ from zlib import crc32
 
 import numpy as np
 
-#: Words per shingle and per paragraph, and runs of which one is taken.
+#: Words per shingle and per run, and runs of which one is taken.
 SHINGLE, LENGTH, WINDOW = 5, 18, 33
-#: Which of a paragraph's shingles decides whether it is taken.
+#: Words that hold one window of runs.
+STRETCH = LENGTH + WINDOW - 1
+#: Which of a run's shingles decides whether it is taken.
 MIDDLE = (LENGTH - SHINGLE) // 2
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -45,35 +48,40 @@ def shingle_hashes(codes: np.ndarray) -> np.ndarray:
     return shingles
 
 
-class Paragraphs(NamedTuple):
-    """Paragraphs of several texts, each by its text's number and its first word's place in that text.
+class Passages(NamedTuple):
+    """Runs or paragraphs of several texts, each by its text's number, its first word's place in that text and its words.
 
-    ``shingles`` are those of all the texts; a paragraph's begin at ``start``.
+    ``shingles`` are those of all the texts; a passage's begin at ``start``.
+    ``begin`` and ``end`` bound the words of the passage's text among them.
     """
 
     text: np.ndarray
     at: np.ndarray
+    size: np.ndarray
     start: np.ndarray
+    begin: np.ndarray
+    end: np.ndarray
     shingles: np.ndarray
 
-    def hashes(self) -> np.ndarray:
-        """One hash per paragraph, equal for equal word sequences."""
+    def _sums(self, first: np.ndarray, last: np.ndarray) -> np.ndarray:
         total = np.append(np.uint64(0), np.cumsum(_mix(self.shingles, 1)))
-        return _mix(total[self.start + LENGTH - SHINGLE + 1] - total[self.start])
+        return _mix(total[last - SHINGLE + 1] - total[first])
 
-    def every_second(self) -> np.ndarray:
-        """The numbers of about half the paragraphs, chosen by the shingle in their middle."""
-        return np.flatnonzero(_mix(self.shingles[self.start + MIDDLE], 98) & np.uint64(1))
+    def hashes(self) -> np.ndarray:
+        """One hash per passage, equal for equal word sequences."""
+        return self._sums(self.start, self.start + self.size)
 
-    def take(self, chosen: np.ndarray) -> Paragraphs:
-        """The paragraphs of these numbers."""
-        return Paragraphs(self.text[chosen], self.at[chosen], self.start[chosen], self.shingles)
+    def surroundings(self) -> np.ndarray:
+        """A hash of each passage with all the stretches that hold it."""
+        first = np.maximum(self.start - WINDOW + 1, self.begin)
+        last = np.minimum(self.start + self.size + WINDOW - 1, self.end)
+        return _mix(self._sums(first, last) + (self.start - first).astype(np.uint64))
 
     def bands(self, bands: int, rows: int) -> np.ndarray:
-        """MinHash bands (paragraphs x bands): each joins the smallest shingle hashes under ``rows`` orders."""
+        """MinHash bands (passages x bands): each joins the smallest shingle hashes under ``rows`` orders."""
         out = np.empty((len(self.at), bands), dtype=np.uint64)
-        ranges = np.stack([self.start, self.start + LENGTH - SHINGLE + 1], axis=1).ravel()
-        for band in range(bands):
+        ranges = np.stack([self.start, self.start + self.size - SHINGLE + 1], axis=1).ravel()
+        for band in range(bands if len(ranges) else 0):
             joined = np.full(len(self.at), band, dtype=np.uint64)
             for row in range(rows):
                 order = np.append(_mix(self.shingles, 2 + band * rows + row), np.uint64(0))
@@ -91,26 +99,53 @@ def _window_minima(keys: np.ndarray) -> np.ndarray:
     return np.minimum(keys[: len(keys) - rest], keys[rest:]) if rest else keys
 
 
-def paragraphs(texts: list[str | None]) -> Paragraphs:
-    """The paragraphs of whole texts; texts of fewer than ``LENGTH`` words have none."""
-    words = [word_codes(t) for t in texts]
-    sizes = np.array([len(w) for w in words], dtype=np.int64)
-    codes = np.fromiter((code for w in words for code in w), dtype=np.uint64, count=int(sizes.sum()))
+def _run_keys(shingles: np.ndarray) -> np.ndarray:
+    """What decides which run of a window is taken, for the runs whose middle these shingles are."""
+    return _mix(shingles, 99) & ~_LOW
+
+
+def runs_and_paragraphs(texts: list[str | None]) -> tuple[Passages, Passages]:
+    """The taken runs of whole texts, and their lines of at least ``STRETCH`` words."""
+    lines = [[[crc32(w) for w in line.split()] for line in (t or "").encode("utf-8", "replace").split(b"\n")] for t in texts]
+    line_text = np.repeat(np.arange(len(texts)), [len(t) for t in lines])
+    line_size = np.array([len(line) for t in lines for line in t], dtype=np.int64)
+    sizes = np.bincount(line_text, line_size, len(texts)).astype(np.int64)
+    codes = np.fromiter((code for t in lines for line in t for code in line), dtype=np.uint64, count=int(sizes.sum()))
     shingles = shingle_hashes(codes)
+    ends = np.cumsum(sizes)
+    begins = ends - sizes
+
+    def passages(text: np.ndarray, start: np.ndarray, size: np.ndarray) -> Passages:
+        return Passages(text, start - begins[text], size, start, begins[text], ends[text], shingles)
+
+    long = np.flatnonzero(line_size >= STRETCH)
+    whole_lines = passages(line_text[long], (np.cumsum(line_size) - line_size)[long], line_size[long])
     runs = np.maximum(sizes - LENGTH + 1, 0)
     text = np.repeat(np.arange(len(texts)), runs)
     order = np.arange(len(text))
     at = order - (np.cumsum(runs) - runs)[text]
-    start = (np.cumsum(sizes) - sizes)[text] + at
+    start = begins[text] + at
     if not len(order):
-        return Paragraphs(text, at, start, shingles)
+        return passages(text, start, start), whole_lines
     # Room after each text's keys keeps every window within one text. Of equal hashes the last is taken.
     keys = np.full(len(order) + WINDOW * len(texts), np.iinfo(np.uint64).max, dtype=np.uint64)
     place = order + WINDOW * text
-    keys[place] = (_mix(shingles[start + MIDDLE], 99) & ~_LOW) | (_LOW - order.astype(np.uint64))
+    keys[place] = _run_keys(shingles[start + MIDDLE]) | (_LOW - order.astype(np.uint64))
     whole = (at == 0) | (at + WINDOW <= runs[text])
     taken = np.unique(_LOW - (_window_minima(keys)[place[whole]] & _LOW)).astype(np.int64)
-    return Paragraphs(text[taken], at[taken], start[taken], shingles)
+    return passages(text[taken], start[taken], np.full(len(taken), LENGTH)), whole_lines
+
+
+def stretch_hashes(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of every ``STRETCH`` successive words of one text, and the place of the run taken from each."""
+    n = len(codes) - STRETCH + 1
+    if n <= 0:
+        return np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64)
+    shingles = shingle_hashes(codes)
+    total = np.append(np.uint64(0), np.cumsum(_mix(shingles, 1)))
+    order = np.arange(n + WINDOW - 1, dtype=np.uint64)
+    taken = _window_minima(_run_keys(shingles[MIDDLE : MIDDLE + len(order)]) | (_LOW - order))
+    return _mix(total[STRETCH - SHINGLE + 1 :] - total[:n]), (_LOW - (taken & _LOW)).astype(np.int64)
 
 
 def in_steps(texts: list[str | None], characters: int = 1 << 20) -> Iterator[tuple[int, int]]:
