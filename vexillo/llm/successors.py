@@ -26,14 +26,16 @@ def fingerprints_with_successors(docs: DataFrame, key: str = "doc_id", text: str
     The next document is the one with the next smaller ``key`` (long); after
     the smallest comes the largest. The edited text ends in the next
     document's beginning instead of its own second half. Null texts count as
-    empty; documents that share a key follow each other in text order, and
-    rows with a null key are left out, having no place in the order.
+    empty; documents that share a key follow each other in text order.
+    Rows with a null key have no place in the order: they get their own
+    fingerprint, and nulls for the edited text and both comparisons.
 
     Key ranges spread the work. Each range also receives the first document of
     the range that follows it, and its rows are then streamed in order, so
     memory does not depend on the size of a range.
     """
-    rows = docs.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text")).where("key IS NOT NULL")
+    every = docs.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+    rows = every.where("key IS NOT NULL")
     count, top = rows.agg(F.count("*"), F.max("key")).first()
     n = min(MAX_RANGES, -(-count // ROWS_PER_RANGE)) or 1
     shares = [i / n for i in range(1, n)] or [0.5]
@@ -67,7 +69,19 @@ def fingerprints_with_successors(docs: DataFrame, key: str = "doc_id", text: str
                 schema=schema,
             )
 
-    return ordered.mapInArrow(compare, RESULT.format(key=f"`{key}`"))
+    def alone(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch.column("text").to_pylist()
+            nothing = [None] * len(texts)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(nothing, pa.int64()), pa.array([len(t) for t in texts], pa.int64()), pa.array(nothing, pa.string()),
+                 pa.array([str(winnow(t)) for t in texts], pa.string()), pa.array(nothing, pa.string()),
+                 pa.array(nothing, pa.float64()), pa.array(nothing, pa.float64())],
+                names=["key", "n_chars", "sha", "own", "edited", "near_edited", "near_next"],
+            )
+
+    result = RESULT.format(key=f"`{key}`")
+    return ordered.mapInArrow(compare, result).unionByName(every.where("key IS NULL").mapInArrow(alone, result))
 
 
 def _compared(doc: int, text: str, own, following: str, following_fingerprint) -> tuple:
