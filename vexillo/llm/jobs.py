@@ -8,7 +8,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vexillo.llm import html_extraction, mixing, packing, quality, simhash, substring_dedup, successors, token_counts, url_reputation, warc
+from vexillo.llm import (
+    hard_negatives, html_extraction, line_dedup, mixing, packing, quality, repetitions, simhash, substring_dedup, successors, token_counts,
+    url_reputation, warc,
+)
 from vexillo.llm.words import words_of
 from vexillo.session import checkpoint_dir
 from vexillo.sources.tables import read_table
@@ -22,6 +25,8 @@ URL_RULES = [
 ]
 #: Tokens that a training sequence holds.
 TOKEN_LIMIT = 2048
+#: Every row whose id is a multiple of this is an anchor for which negatives are mined.
+ANCHOR_STEP = 50
 
 
 def document_tokens(spark: SparkSession, tables: str, tokenizers: str | None = None) -> DataFrame:
@@ -99,3 +104,34 @@ def documents_without_repeats(spark: SparkSession, tables: str) -> DataFrame:
     """Every document, without the passages that an earlier one already holds."""
     docs = read_table(spark, tables, "documents").select("doc_id", "text")
     return substring_dedup.remove_repeats(docs)
+
+
+def periodic_runs(docs: DataFrame) -> DataFrame:
+    """Per document its number of periodic runs, the longest of them, and digests of all runs and of the text without repetitions."""
+    found = repetitions.with_periodic_runs(docs.select("doc_id", "text"))
+    # The first of the longest: the greatest length, then the smallest start and period.
+    longest = F.array_min(F.transform("runs", lambda r: F.struct((-r["length"]).alias("shorter"), r["start"].alias("start"), r["period"].alias("period"))))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    found = found.select("doc_id", "runs", "collapsed", longest.alias("longest"), F.array_join(lines, "").alias("listed"))
+    length = -F.col("longest.shorter")
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "longest.start",
+        length.alias("length"),
+        "longest.period",
+        F.floor(1000 * length / F.col("longest.period")).alias("exponent_milli"),
+        F.sha2("listed", 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def documents_without_common_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """Lines of every document, how many of them ten or more documents share, and a digest of the text without those."""
+    cleaned = line_dedup.remove_common_lines(read_table(spark, tables, "documents").select("doc_id", "text"), least_documents=10)
+    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
+
+
+def mined_negatives(rows: DataFrame) -> DataFrame:
+    """Hard negatives for every fiftieth row of a table of labelled embeddings."""
+    return hard_negatives.hard_negatives(rows, F.col("vec_id") % ANCHOR_STEP == 0)
