@@ -77,6 +77,14 @@ class Passages(NamedTuple):
         last = np.minimum(self.start + self.size + WINDOW - 1, self.end)
         return _mix(self._sums(first, last) + (self.start - first).astype(np.uint64))
 
+    def links(self) -> np.ndarray:
+        """A hash of all words from each passage to the end of the next one in its text; 0 for the last."""
+        if not len(self.at):
+            return np.zeros(0, dtype=np.uint64)
+        following = np.append(self.start[1:] + self.size[1:], 0)
+        last = np.append(self.text[1:] != self.text[:-1], True)
+        return np.where(last, np.uint64(0), self._sums(self.start, np.where(last, self.start + self.size, following)))
+
     def bands(self, bands: int, rows: int) -> np.ndarray:
         """MinHash bands (passages x bands): each joins the smallest shingle hashes under ``rows`` orders."""
         out = np.empty((len(self.at), bands), dtype=np.uint64)

@@ -14,7 +14,6 @@ from functools import lru_cache
 from itertools import combinations
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
@@ -50,10 +49,10 @@ def simhash(text: str | None, shingle: int = 3, seed: int = 42) -> int:
 def simhash_of(text: Column | str, shingle: int = 3) -> Column:
     """The SimHash (long) of a text column. A-Z count as lower case; a null text counts as empty."""
 
-    @F.pandas_udf("long")
-    def fingerprints(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for texts in batches:
-            yield pd.Series([simhash(t, shingle) for t in texts], dtype="int64")
+    @F.arrow_udf("long")
+    def fingerprints(texts: pa.Array) -> pa.Array:
+        # Text by text, so that no second copy of a whole batch is made.
+        return pa.array((simhash(t.as_py(), shingle) for t in texts), pa.int64(), size=len(texts))
 
     return fingerprints(text)
 
