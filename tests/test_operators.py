@@ -138,3 +138,24 @@ def test_number_rows_by_on_empty_input(spark):
     empty = spark.createDataFrame([], "g string, k string")
     numbered, totals = ops.number_rows_by(empty, "g", ["k"])
     assert numbered.count() == 0 and totals.count() == 0
+
+
+def test_as_of_join_hands_rows_on_between_ranges(spark):
+    """Made-up times: one key has nearly all rows, so it spans many ranges; others have no earlier row, ties or nulls."""
+    r = random.Random(6)
+    held = [(r.choice(["hot"] * 8 + ["a", "b", None]), r.choice([None, *range(0, 1000, 7)]), i) for i in range(400)]
+    held += [("early", 5, 1000), ("late", 900, 1001)]
+    asking = [(r.choice(["hot"] * 8 + ["a", "b", "none", None]), r.randrange(1000), i) for i in range(3000)]
+    asking += [("hot", 500, 10_000 + i) for i in range(2000)] + [("early", t, 20_000 + t) for t in (4, 5, 999)] + [("late", 899, 30_000), ("hot", None, 30_001)]
+    left = spark.createDataFrame(asking, "name string, t int, row int").repartition(5)
+    right = spark.createDataFrame(held, "name string, since int, id int").repartition(3)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # else tables this small share one range
+    try:
+        got = {x["row"]: x["held"] and x["held"]["id"] for x in ops.as_of_join(left, right, "name", "t", "since", "id").collect()}
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(got) == len(asking)
+    for name, t, row in asking:
+        fit = [(since, i) for n, since, i in held if n == name and None not in (n, t, since) and since <= t]
+        assert got[row] == (max(fit)[1] if fit else None)
+    assert ops.as_of_join(left, right.limit(0), "name", "t", "since", "id").where("held IS NULL").count() == len(asking)

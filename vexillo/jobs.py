@@ -12,7 +12,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vexillo.plans import analyses, deliveries, ingest, registry, reports
+from vexillo.plans import analyses, deliveries, designs, ingest, registry, reports
 from vexillo.plans.model import religion_from_design as _religion_from_design
 from vexillo.session import checkpoint_dir
 from vexillo.sources import read_code_lists, read_flag_lines, read_flags
@@ -267,6 +267,10 @@ def registry_history(spark: SparkSession, folder: str, output: str | None = None
     return _written(registry.registry_history(read_flags(spark, folder)), output)
 
 
+def lines_against_registry(spark: SparkSession, folder: str) -> DataFrame:
+    return registry.lines_against_registry(read_flags(spark, folder), read_flag_lines(spark, folder))
+
+
 def name_crosswalk(spark: SparkSession, folder: str) -> DataFrame:
     return registry.name_crosswalk(read_flags(spark, folder), read_flag_lines(spark, folder))
 
@@ -277,3 +281,8 @@ def speakers_by_month(spark: SparkSession, folder: str) -> DataFrame:
 
 def flag_element_sets(spark: SparkSession, folder: str) -> DataFrame:
     return registry.flag_element_sets(read_flags(spark, folder))
+
+
+# Comparing designs.
+def closest_flags(spark: SparkSession, folder: str) -> DataFrame:
+    return designs.closest_flags(read_flags(spark, folder))

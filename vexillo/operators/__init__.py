@@ -14,6 +14,7 @@ from vexillo.operators.aggregates import (
     total_count,
     total_sum,
 )
+from vexillo.operators.asof import as_of_join
 from vexillo.operators.filters import where_above, where_all_set, where_code, where_equal, unpivot_indicators
 from vexillo.operators.lookup import attach_label, broadcast_if_small
 from vexillo.operators.ordering import number_bounded, number_rows, number_rows_by, top_k
@@ -22,6 +23,7 @@ from vexillo.operators.sketches import distinct_estimate, heavy_hitters
 __all__ = [
     "arg_max",
     "arg_min",
+    "as_of_join",
     "attach_label",
     "best_per_group",
     "broadcast_if_small",

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from vexillo import operators as ops
 from vexillo.plans.ingest import VALID_LINES_SQL, classified_lines, valid_records
-from vexillo.schema import ATTRIBUTES, COLOURS
+from vexillo.schema import ATTRIBUTES, COLOURS, FIELD_NAMES
 
 #: Code lists of up to this many rows are sent to every executor.
 MAX_BROADCAST_CODES = 100_000
@@ -120,6 +120,28 @@ FROM marked WHERE starts WINDOW v AS (PARTITION BY name ORDER BY position)
 """
 
 
+def lines_against_registry(flags: DataFrame, lines: DataFrame) -> DataFrame:
+    """For every valid line the registry entry of its name that held when it arrived, and the attributes in which they differ.
+
+    ``differing`` lists those attributes in column order, joined by commas; it
+    is null where the name had no entry yet. A null in the entry differs from
+    every value.
+    """
+    valid = valid_records(lines, ["arrived_at", *FIELD_NAMES])
+    compared = ops.as_of_join(valid, flags, "name", "arrived_at", "recorded_at", "flag_id", out="entry")
+    differing = F.concat_ws(",", *(F.when(~F.coalesce(F.col(c) == F.col(f"entry.{c}"), F.lit(False)), F.lit(c)) for c in ATTRIBUTES))
+    return compared.select("file", "offset", "name", "entry.flag_id", F.when(F.col("entry").isNotNull(), differing).alias("differing"))
+
+
+_DIFFERING_SQL = ", ".join(f"CASE WHEN v.{c} IS DISTINCT FROM f.{c} THEN '{c}' END" for c in ATTRIBUTES)
+LINES_AGAINST_REGISTRY_SQL = f"""
+WITH {VALID_LINES_SQL},
+entries AS (SELECT * FROM flags QUALIFY row_number() OVER (PARTITION BY name, recorded_at ORDER BY flag_id DESC) = 1)
+SELECT v.file, v."offset", v.name, f.flag_id, CASE WHEN f.flag_id IS NOT NULL THEN concat_ws(',', {_DIFFERING_SQL}) END AS differing
+FROM valid v ASOF LEFT JOIN entries f ON v.name = f.name AND v.arrived_at >= f.recorded_at
+"""
+
+
 def speakers_by_month(flags: DataFrame, code_lists: DataFrame) -> DataFrame:
     """Names and people (millions) per language at the end of every UTC month, by each name's latest entry.
 
