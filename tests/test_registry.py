@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+import random
 from collections import Counter
 from itertools import combinations
 
@@ -57,3 +58,43 @@ def test_an_unknown_language_fails(spark):
     codes = spark.createDataFrame([("language", 2, "Spanish")], CODE_LISTS_SCHEMA)
     with pytest.raises(PySparkException, match="no language label"):
         registry.speakers_by_month(as_flags(spark, [record()]), codes).count()
+
+
+def edits_between(a: str, b: str) -> int:
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        before, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            before, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, before + (x != y))
+    return row[-1]
+
+
+def test_near_misses_equal_comparing_all_names(spark):
+    """Invented names of 1 to 60 letters, each with copies that have up to three letters changed."""
+    r = random.Random(8)
+    names = ["a", "b", "ab", "É", "e", "x" * 21, "x" * 23]
+    for n in [3, 5, 8, 15, 18, 19, 20, 21, 22, 23, 24, 30, 60]:
+        for _ in range(3):
+            base = "".join(r.choice("abcé") for _ in range(n))
+            names += [base, base.upper() + " "]
+            for edits in (1, 2, 3):
+                changed = list(base)
+                for _ in range(edits):
+                    at = r.randrange(len(changed))
+                    changed[at : at + r.randint(0, 1)] = r.choice(["", "z", "é"])
+                    changed = changed or ["q"]
+                names += ["".join(changed).strip() or "q"] * r.randint(1, 3)
+    flags = as_flags(spark, [record(n) for n in names])
+    lines = lines_table(spark, [record(r.choice(names)) for _ in range(50)])
+    main = Counter()
+    for row in registry.name_crosswalk(flags, lines).collect():
+        main[row["main_name"]] += row["records"]
+    expected = {}
+    for name, records in main.items():
+        more = [(-n, other) for other, n in main.items() if (-n, other) < (-records, name)]
+        near = [(d, n, other) for n, other in more if (d := edits_between(registry.folded_name(name), registry.folded_name(other))) <= 2]
+        if near:
+            edits, n, other = min(near)
+            expected[name] = (records, other, edits, -n)
+    got = {row["name"]: tuple(row)[1:] for row in registry.name_near_misses(flags, lines).collect()}
+    assert got == expected and len(got) > 50

@@ -275,6 +275,10 @@ def name_crosswalk(spark: SparkSession, folder: str) -> DataFrame:
     return registry.name_crosswalk(read_flags(spark, folder), read_flag_lines(spark, folder))
 
 
+def name_near_misses(spark: SparkSession, folder: str) -> DataFrame:
+    return registry.name_near_misses(read_flags(spark, folder), read_flag_lines(spark, folder))
+
+
 def speakers_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return registry.speakers_by_month(read_flags(spark, folder), read_code_lists(spark, folder))
 
