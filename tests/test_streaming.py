@@ -31,7 +31,7 @@ def _arrivals(spark):
     return [first, second, late]
 
 
-def _deliver(frames, source, scratch, start):
+def _deliver(frames, source, scratch, start, old=2):
     os.makedirs(source, exist_ok=True)
     for k, frame in enumerate(frames, start=start):
         tmp = f"{scratch}/tmp-{k}"
@@ -39,7 +39,7 @@ def _deliver(frames, source, scratch, start):
         part = next(n for n in os.listdir(tmp) if n.endswith(".parquet"))
         target = f"{source}/arrival-{k:03d}.parquet"
         os.replace(f"{tmp}/{part}", target)
-        modified = 1_700_000_000 + k - (30 * 86_400 if k == 2 else 0)
+        modified = 1_700_000_000 + k - (30 * 86_400 if k == old else 0)
         os.utime(target, (modified, modified))
 
 
@@ -84,3 +84,28 @@ def test_running_results_equal_batch_results(spark, scratch, start, read, batch)
     expected = batch(ingest.valid_records(everything))
     got = read(spark, out).select(*expected.columns)
     assert Counter(tuple(r) for r in got.collect()) == Counter(tuple(r) for r in expected.collect())
+
+
+def test_silences_are_told_when_due_and_end_with_the_next_line(spark, scratch):
+    """Invented arrivals: A is silent for 31 days and returns, B never does, C comes just in time, D falls silent twice."""
+    days = {0: "ABCD", 5: "X", 30: "C", 31: "AX", 40: "D", 60: "AC", 72: "", 75: "D", 76: "AX"}
+
+    def on(day: int) -> datetime.datetime:
+        return T0 + datetime.timedelta(days=day)
+
+    frames = [lines_table(spark, [*(record(n) for n in names), "no record"], file=f"f{day}", arrived=on(day)) for day, names in days.items()]
+    frames[3] = frames[3].unionByName(frames[3])
+    source, checkpoint, out = f"{scratch}/inbox", f"{scratch}/checkpoint", f"{scratch}/silences"
+
+    def told(delivered: list, start: int) -> set[tuple]:
+        _deliver(delivered, source, scratch, start, old=None)
+        streaming.start_silences(streaming.line_stream(spark, source, files_per_batch=2), out, checkpoint, once=True).awaitTermination()
+        return {tuple(r) for r in streaming.read_silences(spark, out).collect()}
+
+    # Day 31: B and D are silent, though neither has sent another line. Later the invalid line of day 72 moves the clock as well.
+    early = {("A", on(0), on(31)), ("B", on(0), None), ("D", on(0), None)}
+    assert told(frames[:4], 0) == early
+    assert told(frames[4:7], 4) == {("A", on(0), on(31)), ("B", on(0), None), ("D", on(0), on(40)), ("X", on(31), None), ("D", on(40), None)}
+    assert told(frames[7:], 7) == {
+        ("A", on(0), on(31)), ("B", on(0), None), ("D", on(0), on(40)), ("D", on(40), on(75)), ("X", on(31), on(76))
+    }
