@@ -96,6 +96,21 @@ def test_run_report_writes_a_new_folder(spark, scratch):
         run_report(spark, "circle_report", f"{scratch}/in", out)
 
 
+def test_a_long_written_report_is_in_order_and_splits_a_common_name(spark, scratch):
+    lines = [SEVEN[0].replace("Alder", "Hot" if i % 2 else f"N{i:05d}") for i in range(4000)]
+    _deliver(f"{scratch}/in", lines)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # else a report this small is one file
+    try:
+        run_report(spark, "corner_colour_report", f"{scratch}/in", f"{scratch}/out")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    written = _written(f"{scratch}/out")
+    same = [line.split(",")[0] for line in lines if line.split(",")[28] == line.split(",")[29]]
+    assert [line.split("\t")[0] for line in written[:-1]] == sorted(same) and written[-1] == f"Total Count\t{len(same)}"
+    with_hot = [part for part in glob.glob(f"{scratch}/out/part-*") if "Hot" in open(part, encoding="utf-8").read()]
+    assert len(with_hot) > 2
+
+
 def test_run_all_reports_writes_each_folder(spark, scratch):
     _deliver(f"{scratch}/in", SEVEN + BAD)
     run_all_reports(spark, f"{scratch}/in", f"{scratch}/all", single_file=True)

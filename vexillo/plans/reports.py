@@ -30,7 +30,8 @@ from vexillo.plans import analyses
 from vexillo.plans.ingest import VALID_LINES_SQL, valid_records
 from vexillo.session import checkpoint_dir
 from vexillo.schema import COLOURS, LANDMASS_LABELS_AS_REPORTED, LANGUAGE_LABELS, ZONE_LABELS
-from vexillo.sources import path_exists, read_delivered_text, write_lines
+from vexillo.sources import path_exists, read_delivered_text, write_lines, write_tsv
+from vexillo.sources.tables import stored_once
 
 # Summary-line labels, exactly as the reports print them (two end in a space).
 ICON_TOTAL_LABEL = "Total Icon Count"
@@ -289,33 +290,43 @@ def _refuse_existing(spark: SparkSession, paths: list[str]) -> None:
         raise FileExistsError(f"output folder already exists: {taken[0]}")
 
 
-def run_report(
-    spark: SparkSession,
-    report: str,
-    input_path: str,
-    output_dir: str,
-    single_file: bool = False,
-    **params,
-) -> DataFrame:
-    """Reads delivered comma-separated text, writes one report into a new folder, returns its lines."""
+def write_report(records: DataFrame, report: str, path: str, single_file: bool = False, **params) -> None:
+    """Writes one report as text lines into a new folder.
+
+    A long report needs no line numbers here: its lines are stored, then
+    sorted once while they are written, with the summary line last. Lines that
+    tie are numbered as they come, so those of a very common name still spread
+    over several tasks.
+    """
+    if report not in LONG_REPORTS:
+        write_lines(REPORTS[report](records, **params), path, single_file)
+        return
+    build, label = LONG_REPORTS[report]
+    details = stored_once(build(records, **params).withColumn("_tie", F.monotonically_increasing_id()))
+    lines = details.withColumn("_last", F.lit(False))
+    if label is not None:
+        total = F.concat(F.lit(f"{label}\t"), F.count("*").cast("string"))
+        lines = lines.unionByName(details.agg(total.alias("text")).withColumn("_last", F.lit(True)), allowMissingColumns=True)
+    write_tsv(lines.orderBy("_last", *SORT_KEYS, "_tie").select("text"), path, single_file)
+
+
+def run_report(spark: SparkSession, report: str, input_path: str, output_dir: str, single_file: bool = False, **params) -> None:
+    """Reads delivered comma-separated text and writes one report into a new folder."""
     _refuse_existing(spark, [output_dir])
     records = report_records(read_delivered_text(spark, input_path), dedupe=False, columns=REPORT_FIELDS[report])
-    lines = REPORTS[report](records, **params)
-    write_lines(lines, output_dir, single_file)
-    return lines
+    write_report(records, report, output_dir, single_file, **params)
 
 
-def run_all_reports(spark: SparkSession, input_path: str, output_root: str, single_file: bool = False) -> DataFrame:
-    """Reads delivered text once and writes each report into ``<output_root>/<report>``.
+def run_all_reports(spark: SparkSession, input_path: str, output_root: str, single_file: bool = False) -> None:
+    """Reads and validates delivered text once and writes each report into ``<output_root>/<report>``.
 
     Every target folder is checked before anything is written.
     """
     root = output_root.rstrip("/")
     _refuse_existing(spark, [f"{root}/{name}" for name in REPORTS])
-    everything = all_reports(report_records(read_delivered_text(spark, input_path), dedupe=False))
+    records = stored_once(report_records(read_delivered_text(spark, input_path), dedupe=False))
     for name in REPORTS:
-        write_lines(everything.where(F.col("report") == name).drop("report"), f"{root}/{name}", single_file)
-    return everything
+        write_report(records, name, f"{root}/{name}", single_file)
 
 
 def report_from_table(spark: SparkSession, lines_path: str, report: str, **params) -> DataFrame:
