@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import random
+from itertools import product
+from types import SimpleNamespace
 
 import pytest
 
@@ -38,6 +40,36 @@ def test_held_out_pages_and_odd_ones(spark):
     assert html_extraction.with_main_text(pages.limit(0), model).count() == 0
 
 
+def test_probabilities_equal_enumerating_all_labellings():
+    r = random.Random(12)
+    for _ in range(30):
+        n = r.randint(1, 9)
+        parents = [-1, *(r.randrange(i) for i in range(1, n))]
+        model = html_extraction.Model({f"f{i}": 10 ** r.uniform(-3, 3) for i in range(5)}, r.uniform(0.01, 0.5), r.uniform(0.5, 0.99))
+        features = [{f"f{r.randrange(6)}", f"f{r.randrange(6)}"} for _ in range(n)]
+        total, content = 0.0, [0.0] * n
+        for labels in product([0, 1], repeat=n):
+            weight = 1.0
+            for i, label in enumerate(labels):
+                for feature in features[i] if label else ():
+                    weight *= model.odds.get(feature, 1.0)
+                if i:
+                    chance = model.child_of_content if labels[parents[i]] else model.child_of_other
+                    weight *= chance if label else 1 - chance
+            total += weight
+            content = [c + weight * label for c, label in zip(content, labels)]
+        got = model.content(SimpleNamespace(parent=parents, features=features))
+        assert got == pytest.approx([c / total for c in content])
+
+
+def test_many_children_count_alike_in_any_order():
+    model = html_extraction.Model({"good": 30.0, "bad": 1 / 40}, 0.03, 0.95)
+    children = [{"good"}] * 600 + [{"bad"}] * 400
+    first = model.content(SimpleNamespace(parent=[-1, *[0] * 1000], features=[set(), *children]))
+    last = model.content(SimpleNamespace(parent=[-1, *[0] * 1000], features=[set(), *children[::-1]]))
+    assert first == pytest.approx([last[0], *last[:0:-1]]) and first[0] > 0.99 and first[1] > 0.99
+
+
 @pytest.mark.parametrize(
     ("html", "texts"),
     [

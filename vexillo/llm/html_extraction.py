@@ -8,6 +8,7 @@ down from the root, combine all of it into each node's exact probability.
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -20,8 +21,15 @@ from vexillo.llm.dom import Page
 
 #: Most labelled pages that a model is trained on.
 MAX_PAGES = 10_000
-#: Odds are kept within this factor of even, so that long products stay finite.
-LIMIT = 1e60
+
+
+def _passed_on(odds: float, a: float, b: float, c: float, d: float) -> float:
+    """The logarithm of (a x + b) / (c x + d), where x has the logarithm ``odds``, for any size of x."""
+    if odds > 0:
+        x = math.exp(-odds)
+        return math.log((a + b * x) / (c + d * x))
+    x = math.exp(odds)
+    return math.log((a * x + b) / (c * x + d))
 
 
 class Model(NamedTuple):
@@ -32,27 +40,25 @@ class Model(NamedTuple):
     child_of_content: float
 
     def content(self, page: Page) -> list[float]:
-        """The probability of every node to be content."""
+        """The probability of every node to be content.
+
+        Evidence adds up as logarithms of odds, so neither the number of a
+        node's children nor their order matters.
+        """
         parents, n = page.parent, len(page.parent)
         a, b = self.child_of_other, self.child_of_content
-        own = [1.0] * n
-        for i, features in enumerate(page.features):
-            for feature in features:
-                own[i] *= self.odds.get(feature, 1.0)
-        upward = [1.0] * n
+        belief = [sum(math.log(self.odds.get(feature, 1.0)) for feature in features) for features in page.features]
+        upward = [0.0] * n
         for i in range(n - 1, 0, -1):  # children come after their parents
-            own[i] = min(LIMIT, max(1 / LIMIT, own[i]))
-            upward[i] = (b * own[i] + 1 - b) / (a * own[i] + 1 - a)
-            own[parents[i]] = min(LIMIT, max(1 / LIMIT, own[parents[i]] * upward[i]))
-        belief = own
+            upward[i] = _passed_on(belief[i], b, 1 - b, a, 1 - a)
+            belief[parents[i]] += upward[i]
         for i in range(1, n):
-            others = belief[parents[i]] / upward[i]
-            belief[i] *= (b * others + a) / ((1 - b) * others + 1 - a)
-        return [odds / (1 + odds) for odds in belief]
+            belief[i] += _passed_on(belief[parents[i]] - upward[i], b, a, 1 - b, 1 - a)
+        return [1 / (1 + math.exp(min(-odds, 700.0))) for odds in belief]
 
 
 def _labels(page: Page, blocks: set[str]) -> list[bool]:
-    """Text is content if it is a block of the main text; an element is, if it holds content only."""
+    """Text is content if it is a block of the main text; an element is, if most of the text in it is."""
     content = [0] * len(page.parent)
     other = [0] * len(page.parent)
     for i in range(len(page.parent) - 1, 0, -1):
@@ -60,7 +66,7 @@ def _labels(page: Page, blocks: set[str]) -> list[bool]:
             content[i], other[i] = (1, 0) if page.text[i] in blocks else (0, 1)
         content[page.parent[i]] += content[i]
         other[page.parent[i]] += other[i]
-    return [c > 0 and o == 0 for c, o in zip(content, other, strict=True)]
+    return [c > o for c, o in zip(content, other, strict=True)]
 
 
 def train(labelled: DataFrame, html: str = "html", text: str = "text", max_pages: int = MAX_PAGES) -> Model:
