@@ -5,10 +5,12 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from vexillo import operators as ops
+from vexillo.operators.near_texts import deletion_keys, first_met
 
 
 @pytest.fixture(scope="module")
@@ -159,3 +161,15 @@ def test_as_of_join_hands_rows_on_between_ranges(spark):
         fit = [(since, i) for n, since, i in held if n == name and None not in (n, t, since) and since <= t]
         assert got[row] == (max(fit)[1] if fit else None)
     assert ops.as_of_join(left, right.limit(0), "name", "t", "since", "id").where("held IS NULL").count() == len(asking)
+
+
+def test_near_texts_meet_once_however_many_are_alike():
+    """Invented names with a common end, all within two edits of each other: each gives one row, not one per pair."""
+    texts = [f"North {a}an{b}o Republic" for a in "bcdfghjklmnprstvwz" for b in "bcdfghjklmnprstvwz"]
+    position, best = first_met(*deletion_keys(texts, np.arange(len(texts))))
+    assert position.tolist() == list(range(1, len(texts)))
+    expected = []
+    for i, text in enumerate(texts[1:], 1):
+        edits = [sum(x != y for x, y in zip(text, other, strict=True)) for other in texts[:i]]
+        expected.append((min(edits), edits.index(min(edits))))
+    assert [(b >> 40, b & (1 << 40) - 1) for b in best.tolist()] == expected

@@ -17,6 +17,7 @@ from vexillo.operators.aggregates import (
 from vexillo.operators.asof import as_of_join
 from vexillo.operators.filters import where_above, where_all_set, where_code, where_equal, unpivot_indicators
 from vexillo.operators.lookup import attach_label, broadcast_if_small
+from vexillo.operators.near_texts import nearest_earlier
 from vexillo.operators.ordering import number_bounded, number_rows, number_rows_by, top_k
 from vexillo.operators.sketches import distinct_estimate, heavy_hitters
 
@@ -34,6 +35,7 @@ __all__ = [
     "keys_with_sum",
     "latest_per_key",
     "most_frequent",
+    "nearest_earlier",
     "number_bounded",
     "number_rows",
     "number_rows_by",

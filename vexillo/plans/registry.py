@@ -19,10 +19,6 @@ from vexillo.plans.ingest import VALID_LINES_SQL, classified_lines, valid_record
 from vexillo.schema import ATTRIBUTES, COLOURS, FIELD_NAMES
 from vexillo.sources.tables import stored_once
 
-#: Longest name whose near misses are found by deleting characters.
-SHORT_NAME = 20
-#: Names whose keys one task makes.
-NAMES_PER_TASK = 5_000
 #: Code lists of up to this many rows are sent to every executor.
 MAX_BROADCAST_CODES = 100_000
 #: A flag has these elements if the column is 1, or if it is above 0.
@@ -215,63 +211,20 @@ def name_crosswalk(flags: DataFrame, lines: DataFrame) -> DataFrame:
     return spellings.join(main, "folded").select("name", F.col("main.name").alias("main_name"), "records")
 
 
-def near_keys(name: str) -> tuple[list[str], list[str]]:
-    """Keys under which a name is filed, and keys under which names within two edits of it are found.
-
-    Names of up to ``SHORT_NAME`` characters, and those a little longer, are
-    filed and looked up under all that is left when up to two characters are
-    deleted. Longer ones are cut into three parts: two edits leave one of them
-    whole, at most two places away.
-    """
-    n, filed, wanted = len(name), set(), set()
-    if n <= SHORT_NAME + 2:
-        filed = {name[:i] + name[i + 1 : j] + name[j + 1 :] for i in range(n + 1) for j in range(max(i, 1), n + 1)} | {name}
-        wanted = filed
-    if n > SHORT_NAME:
-        cuts = {length: [length * part // 3 for part in range(4)] for length in range(n - 2, n + 3)}
-        parts = {(length, part): (cuts[length][part], cuts[length][part + 1]) for length in cuts for part in range(3)}
-        filed = filed | {f"{n} {part} {name[slice(*parts[n, part])]}" for part in range(3)}
-        wanted = wanted | {
-            f"{length} {part} {name[first + shift : last + shift]}"
-            for (length, part), (first, last) in parts.items()
-            for shift in range(-2, 3)
-            if 0 <= first + shift and last + shift <= n
-        }
-    return sorted(filed), sorted(wanted)
-
-
 def name_near_misses(flags: DataFrame, lines: DataFrame) -> DataFrame:
     """Main names that may be misspellings: for each the more common one within two edits.
 
     Main names are those of ``name_crosswalk``, with the records of all their
     spellings, compared without accents, case and outer spaces. Fewer edits
-    come first, then more records, then the smaller name. Only names that
-    share a key are compared, and what they share depends on nothing but the
-    two names, so no pair within two edits is missed.
+    come first, then more records, then the smaller name.
     """
-
-    @F.pandas_udf("filed array<string>, wanted array<string>")
-    def keys(names: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([near_keys(n) for n in names], columns=["filed", "wanted"])
-
     main = name_crosswalk(flags, lines).groupBy("main_name").agg(F.sum("records").alias("records"))
-    main = stored_once(main.select(F.monotonically_increasing_id().alias("id"), F.col("main_name").alias("name"), "records", _folded("main_name").alias("folded")))
-    # A name has about a hundred keys, so a table of names too small to be split becomes work for many tasks.
-    spread = main.repartition(main.count() // NAMES_PER_TASK + 1)
-    keyed = stored_once(spread.select("id", keys("folded").alias("k")).select("id", "k.*"))
-    filed = keyed.select(F.col("id").alias("a"), F.explode("filed").alias("key")).withColumn("key", F.xxhash64("key"))
-    wanted = keyed.select(F.col("id").alias("b"), F.explode("wanted").alias("key")).withColumn("key", F.xxhash64("key"))
-    pairs = filed.join(wanted, "key").where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-
-    side = F.struct("name", "records", "folded")
-    pairs = pairs.join(main.select(F.col("id").alias("a"), side.alias("x")), "a").join(main.select(F.col("id").alias("b"), side.alias("y")), "b")
-    pairs = pairs.withColumn("edits", F.levenshtein("x.folded", "y.folded", 2)).where("edits >= 0")
-    first = (F.col("x.records") > F.col("y.records")) | ((F.col("x.records") == F.col("y.records")) & (F.col("x.name") < F.col("y.name")))
-    pairs = pairs.select("edits", F.when(first, F.col("x")).otherwise(F.col("y")).alias("common"), F.when(first, F.col("y")).otherwise(F.col("x")).alias("rare"))
-    likely = F.min(F.struct("edits", (-F.col("common.records")).alias("fewer"), F.col("common.name").alias("name"))).alias("likely")
-    return pairs.groupBy("rare.name", "rare.records").agg(likely).select(
-        "name", "records", F.col("likely.name").alias("likely_name"), "likely.edits", (-F.col("likely.fewer")).alias("likely_records")
-    )
+    main = main.select(F.col("main_name").alias("name"), "records", _folded("main_name").alias("text"))
+    ranked, _ = ops.number_rows(main, [F.desc("records"), "name"], "position")
+    ranked = stored_once(ranked.withColumn("position", F.col("position").cast("long")))
+    likely = ranked.select(F.col("position").alias("earlier"), F.col("name").alias("likely_name"), F.col("records").alias("likely_records"))
+    near = ops.nearest_earlier(ranked.select("position", "text"))
+    return ranked.join(near, "position").join(likely, "earlier").select("name", "records", "likely_name", "edits", "likely_records")
 
 
 def flag_element_sets(flags: DataFrame, least_share: float = 0.05) -> DataFrame:
