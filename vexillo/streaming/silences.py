@@ -1,26 +1,33 @@
 """Names that fall silent: a stream that notices when no line has come for a name in a set time.
 
-Every name keeps the time of its last line as streaming state, with a timer for
-the moment at which its silence is due. Time is the latest arrival of any line
-read so far, so a silence is reported while other files keep arriving.
+Time is cut into spans as long as the silence allowed, so no silence fits
+between two lines of one name in one span. Every batch therefore keeps only the
+first and last arrival of each name and span. Time is the latest arrival of any
+line read so far, so a silence is reported while other files keep arriving.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from vexillo.functions import parse_lines
-from vexillo.streaming.jobs import _start, _write_batch, read_appended
+from vexillo.streaming.jobs import BATCH, _start, _write_batch, read_appended
 
 MICROS_PER_DAY = 86_400_000_000
-#: How far the stream's clock runs behind the latest arrival, so that further lines of that very moment still count.
-BEHIND_MS = 1
+_SPANS_SCHEMA = f"name string, span long, first timestamp, last timestamp, {BATCH} long"
+_SILENCES_SCHEMA = f"name string, silent_since timestamp, resumed_at timestamp, {BATCH} long"
+
+
+def _silences(spans: DataFrame, allowed: int) -> DataFrame:
+    """Every silence of more than ``allowed`` microseconds up to the latest arrival; spans without a name only move the clock."""
+    merged = spans.groupBy("name", "span").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    clock = spans.agg(F.max("last").alias("clock"))
+    resumed = F.lead("first").over(Window.partitionBy("name").orderBy("span"))
+    following = merged.where("name IS NOT NULL").select("name", F.col("last").alias("silent_since"), resumed.alias("resumed_at"))
+    silent = F.unix_micros(F.coalesce("resumed_at", "clock")) - F.unix_micros("silent_since") > allowed
+    return following.join(F.broadcast(clock)).where(silent).select("name", "silent_since", "resumed_at")
 
 
 def start_silences(lines: DataFrame, result_path: str, checkpoint: str, days: int = 30, once: bool = False) -> StreamingQuery:
@@ -28,44 +35,28 @@ def start_silences(lines: DataFrame, result_path: str, checkpoint: str, days: in
 
     A silence is written once it is due, and again with its end when the name
     returns. Lines must be read in the order of their arrival; copies don't
-    matter. Timers are exact to the millisecond. One task reads a name's lines
-    of a micro-batch, piece by piece.
+    matter. First and last arrivals are kept next to the result, in
+    ``<result_path>-spans``.
     """
     allowed = days * MICROS_PER_DAY
+    spans_path = f"{result_path.rstrip('/')}-spans"
 
-    def follow(key: tuple[str], batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        (name,) = key
-        found = []
-        last = state.get[0] if state.exists else None
-        if state.hasTimedOut:
-            found.append((name, last, last))
-        else:
-            for at in sorted({at for batch in batches for at in batch["at"].tolist()}):
-                if last is not None and at - last > allowed:
-                    found.append((name, last, at))
-                last = at if last is None else max(at, last)
-            due = (last + allowed) // 1000 - BEHIND_MS
-            if due > state.getCurrentWatermarkMs():
-                state.setTimeoutTimestamp(due)
-            else:
-                found.append((name, last, last))
-        state.update((last,))
-        if found:
-            yield pd.DataFrame(found, columns=["name", "silent_since", "resumed_at"])
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        # A silence that lasts "ends" when it began.
-        resumed = F.timestamp_micros(F.nullif("resumed_at", "silent_since")).alias("resumed_at")
-        _write_batch(batch.select("name", F.timestamp_micros("silent_since").alias("silent_since"), resumed), result_path, batch_id)
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        parsed = parse_lines(batch, "line", keep=("arrived_at",))
+        arrivals = parsed.select(
+            F.when(F.col("reason").isNull(), F.col("name")).alias("name"), F.floor(F.unix_micros("arrived_at") / allowed).alias("span"), "arrived_at"
+        )
+        spans = arrivals.groupBy("name", "span").agg(F.min("arrived_at").alias("first"), F.max("arrived_at").alias("last"))
+        _write_batch(spans, spans_path, batch_id)
+        found = _silences(spark.read.schema(_SPANS_SCHEMA).parquet(spans_path).where(F.col(BATCH) <= batch_id), allowed)
+        if batch_id:
+            told = spark.read.schema(_SILENCES_SCHEMA).parquet(result_path).where(F.col(BATCH) < batch_id).alias("told")
+            same = [F.col(f"found.{c}").eqNullSafe(F.col(f"told.{c}")) for c in ("name", "silent_since", "resumed_at")]
+            found = found.alias("found").join(told, same, "left_anti")
+        _write_batch(found, result_path, batch_id)
 
-    parsed = parse_lines(lines.withWatermark("arrived_at", f"{BEHIND_MS} milliseconds"), "line", keep=("arrived_at",))
-    # The condition names the arrival time, else invalid lines would be dropped before the clock has seen them.
-    valid = parsed.where(F.when(F.col("arrived_at").isNotNull(), F.col("reason").isNull()))
-    arrivals = valid.select("name", "arrived_at", F.unix_micros("arrived_at").alias("at"))
-    silences = arrivals.groupBy("name").applyInPandasWithState(
-        follow, "name string, silent_since long, resumed_at long", "last long", "append", GroupStateTimeout.EventTimeTimeout
-    )
-    return _start(silences, write, checkpoint, once)
+    return _start(lines, handle, checkpoint, once)
 
 
 def read_silences(spark: SparkSession, path: str) -> DataFrame:
