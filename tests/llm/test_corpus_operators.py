@@ -295,3 +295,26 @@ def test_loser_tree():
     for _ in range(200):
         runs = [sorted(r.randint(0, 20) for _ in range(r.randint(0, 6))) for _ in range(r.randint(0, 9))]
         assert list(merge_runs(runs, key=lambda x: x)) == sorted(sum(runs, []))
+
+
+def test_like_paragraphs_are_linked_even_if_neither_is_the_first_of_its_group():
+    """Invented sets of shingles: 20 to 30 numbers, then copies of copies that each lose or gain a few."""
+    r = random.Random(4)
+    for _ in range(30):
+        sets = [frozenset(r.sample(range(1000), r.randint(20, 30))) for _ in range(2)]
+        for _ in range(60):
+            old = r.choice(sets)
+            sets.append(old - set(r.sample(sorted(old), r.randint(0, 3))) | set(r.sample(range(1000), r.randint(0, 3))))
+        alike = [(a, b) for a in range(len(sets)) for b in range(a) if len(sets[a] & sets[b]) / len(sets[a] | sets[b]) >= 0.8]
+        groups: list = []
+        links = [(a, b) for a, own in enumerate(sets) for b in substring_dedup.links_to_groups(a, own, groups, 0.8)]
+
+        def components(pairs: list[tuple[int, int]]) -> list[int]:
+            of = list(range(len(sets)))
+            for a, b in pairs:
+                low, high = sorted((of[a], of[b]))
+                of = [low if c == high else c for c in of]
+            return of
+
+        assert set(links) <= set(alike)
+        assert components(links) == components(alike)

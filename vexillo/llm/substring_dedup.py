@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -21,6 +22,8 @@ from vexillo.operators.lookup import broadcast_if_small
 MAX_BROADCAST_MARKS, MAX_BROADCAST_SURROUNDINGS, MAX_BROADCAST_BANDS = 1_000_000, 300_000, 1_000_000
 #: Words that may differ between two repeats from one document if both together are still alike, and how far their places may differ.
 LARGEST_GAP = 10
+#: Room for rounding where likenesses are added up.
+_ROUNDING = 1e-9
 
 
 def tune_bands(similarity: float, recall: float = 0.97, rows: int = 3) -> int:
@@ -165,13 +168,51 @@ def _with_surroundings(docs: DataFrame, marks: DataFrame) -> DataFrame:
     return marks.join(around.dropDuplicates(["kept_row", "kept_at"]), ["kept_row", "kept_at"])
 
 
+class _Group(NamedTuple):
+    """Paragraphs in one band that are like the ``first`` of them; of the others only what sets them apart is held.
+
+    Each of the ``others`` has its hash, its likeness to the first, and the shingles that it has more and less.
+    """
+
+    first: int
+    shingles: frozenset
+    others: list[tuple[int, float, array, array]]
+
+
+def links_to_groups(own: int, shingles: frozenset, groups: list[_Group], similarity: float) -> list[int]:
+    """One paragraph of each of the ``groups`` that has any of this similarity; ``own`` joins the first such group or begins one.
+
+    Distances (1 - Jaccard) obey the triangle inequality, so only those about
+    as far from the first paragraph as the new one can be like the new one.
+    """
+    found, joined = [], False
+    for group in groups:
+        common = len(shingles & group.shingles)
+        likeness = common / (len(shingles) + len(group.shingles) - common)
+        if likeness >= similarity:
+            found.append(group.first)
+            if not joined:
+                group.others.append((own, likeness, array("q", shingles - group.shingles), array("q", group.shingles - shingles)))
+                joined = True
+        elif likeness >= 2 * similarity - 1 - _ROUNDING:
+            for other, to_first, more, less in group.others:
+                if to_first <= likeness + 1 - similarity + _ROUNDING:
+                    both = common + len(shingles.intersection(more)) - len(shingles.intersection(less))
+                    if both / (len(shingles) + len(group.shingles) + len(more) - len(less) - both) >= similarity:
+                        found.append(other)
+                        break
+    if not joined:
+        groups.append(_Group(own, shingles, []))
+    return found
+
+
 def similar_paragraphs(docs: DataFrame, found: DataFrame, places: DataFrame, similarity: float) -> DataFrame:
     """Links (a, b) between hashes of different paragraphs whose shingle sets have this Jaccard similarity.
 
-    Paragraphs that share a band are read in a stream. Each is linked to all
-    earlier ones that it resembles among those that stand for a group, and
-    stands for a new group if there is none. That connects what is alike
-    without listing the pairs of a large group or holding it in memory.
+    Paragraphs that share a band are read in a stream. Each is linked to one
+    paragraph of every earlier group that holds one like it, and begins a new
+    group if there is none. That connects all that is alike without listing
+    the pairs of a large group.
     """
     # A band's number is part of its value. Copies of a paragraph do no harm here and are dropped once few rows are left.
     keyed = found.select("hash", F.explode("bands").alias("value"))
@@ -184,20 +225,13 @@ def similar_paragraphs(docs: DataFrame, found: DataFrame, places: DataFrame, sim
     together = members.join(sets, "hash").repartition("value").sortWithinPartitions("value", F.xxhash64("value", "hash"))
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        bucket, leaders = None, []
+        bucket, groups = None, []
         for batch in batches:
             links = []
             for value, own, shingles in zip(batch["value"], batch["hash"], batch["shingles"], strict=True):
                 if value != bucket:
-                    bucket, leaders = value, []
-                own_set, alike = frozenset(shingles.tolist()), []
-                for leader, others in leaders:
-                    common = len(own_set & others)
-                    if common >= similarity * (len(own_set) + len(others) - common):
-                        alike.append((own, leader))
-                links += alike
-                if not alike:
-                    leaders.append((own, own_set))
+                    bucket, groups = value, []
+                links += [(own, other) for other in links_to_groups(own, frozenset(shingles.tolist()), groups, similarity)]
             yield pd.DataFrame(links, columns=["a", "b"])
 
     return together.select("value", "hash", "shingles").mapInPandas(compare, "a long, b long")
