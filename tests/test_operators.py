@@ -173,3 +173,11 @@ def test_near_texts_meet_once_however_many_are_alike():
         edits = [sum(x != y for x, y in zip(text, other, strict=True)) for other in texts[:i]]
         expected.append((min(edits), edits.index(min(edits))))
     assert [(b >> 40, b & (1 << 40) - 1) for b in best.tolist()] == expected
+
+
+def test_only_large_tables_are_dealt_into_small_parts(spark):
+    table = spark.range(0, 10_000, 1, 2)
+    parts = ops.in_small_parts(table, 10_000, "id", most=500)
+    sizes = [r["count"] for r in parts.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 10_000 and max(sizes) < 1_000
+    assert ops.in_small_parts(table, 10_000, "id", most=5_000) is table

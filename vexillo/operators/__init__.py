@@ -16,6 +16,7 @@ from vexillo.operators.aggregates import (
 )
 from vexillo.operators.asof import as_of_join
 from vexillo.operators.filters import where_above, where_all_set, where_code, where_equal, unpivot_indicators
+from vexillo.operators.layout import in_small_parts
 from vexillo.operators.lookup import attach_label, broadcast_if_small
 from vexillo.operators.near_texts import nearest_earlier
 from vexillo.operators.ordering import number_bounded, number_rows, number_rows_by, top_k
@@ -31,6 +32,7 @@ __all__ = [
     "count_by",
     "distinct_estimate",
     "heavy_hitters",
+    "in_small_parts",
     "indicator_counts",
     "keys_with_sum",
     "latest_per_key",

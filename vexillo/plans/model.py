@@ -16,6 +16,7 @@ from pyspark.ml.feature import FeatureHasher, StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vexillo import operators as ops
 from vexillo.schema import COLOURS
 
 # Numeric design attributes used as features; a missing value becomes -1.
@@ -64,6 +65,8 @@ def religion_from_design(flags: DataFrame, held_out: float = 0.2, seed: int = 7)
     train = data.where(F.col("religion").isNotNull() & ~F.col("held_out"))
     # Whatever numbers the codes are, the forest sees them as 0, 1, 2, ...
     codes = StringIndexer(inputCol="religion", outputCol="label").fit(train)
+    # The forest reads its training rows from memory once per level of its trees.
+    train = ops.in_small_parts(train, train.count(), "flag_id")
     model = religion_pipeline(seed=seed).fit(codes.transform(train))
     code = F.get(F.array(*[F.lit(int(label)) for label in codes.labels]), F.col("prediction").cast("int"))
     return model.transform(data).select(
