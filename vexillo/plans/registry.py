@@ -235,7 +235,9 @@ def flag_element_sets(flags: DataFrame, least_share: float = 0.05) -> DataFrame:
     present = {e: F.col(e) == 1 for e in INDICATOR_ELEMENTS} | {e: F.col(e) > 0 for e in COUNTED_ELEMENTS}
     counts = flags.agg(F.count("*").alias("flags"), *(F.count_if(has).alias(e) for e, has in present.items())).first()
     total = max(counts["flags"], 1)
-    items = flags.select(F.array_compact(F.array(*(F.when(has, F.lit(e)) for e, has in present.items()))).alias("items"))
+    # The miner keeps its baskets in memory.
+    baskets = ops.in_small_parts(flags.select("flag_id", *present), total, "flag_id")
+    items = baskets.select(F.array_compact(F.array(*(F.when(has, F.lit(e)) for e, has in present.items()))).alias("items"))
     # Slightly below the share, because the miner rounds up; the exact bound follows.
     found = FPGrowth(itemsCol="items", minSupport=least_share * (1 - 1e-9)).fit(items).freqItemsets
     shares = F.create_map(*(F.lit(v) for e in present for v in (e, counts[e] / total)))
