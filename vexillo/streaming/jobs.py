@@ -41,17 +41,18 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{BATCH}={batch_id}")
 
 
-def _new_lines(parsed: DataFrame, seen_path: str, batch_id: int) -> DataFrame:
-    """The batch's lines, each once, that no earlier batch has stored; their keys are stored in ``seen_path``."""
-    lines = parsed.distinct()
+def _new_lines(lines: DataFrame, seen_path: str, batch_id: int) -> DataFrame:
+    """The batch's lines, each once, that no earlier batch has stored in ``seen_path``.
+
+    Dealt out by key first, they move only once.
+    """
+    new = lines.repartition(*KEY).distinct()
     if batch_id:
-        first, last = parsed.agg(F.min("file"), F.max("file")).first()
-        seen = parsed.sparkSession.read.schema(f"file string, offset long, {BATCH} long").parquet(seen_path)
+        first, last = lines.agg(F.min("file"), F.max("file")).first()
+        seen = lines.sparkSession.read.schema(f"file string, offset long, {BATCH} long").parquet(seen_path)
         seen = seen.where((F.col(BATCH) < batch_id) & F.col("file").between(F.lit(first), F.lit(last)))
-        lines = lines.join(seen.select(*KEY), list(KEY), "left_anti")
-    lines = lines.persist()
-    _write_batch(lines.select(*KEY), seen_path, batch_id)
-    return lines
+        new = new.join(seen.select(*KEY), list(KEY), "left_anti")
+    return new
 
 
 def _start(lines: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str, once: bool) -> StreamingQuery:
@@ -71,7 +72,11 @@ def start_ingest(
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        new = _new_lines(parse_lines(batch, "line", keep=KEY), f"{records_path.rstrip('/')}-seen", batch_id)
+        # Lines are narrower than their typed records, so they are parsed where they have arrived.
+        seen_path = f"{records_path.rstrip('/')}-seen"
+        new = parse_lines(_new_lines(batch.select(*KEY, "line"), seen_path, batch_id), "line", keep=KEY)
+        new = new.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line"))).persist()
+        _write_batch(new.select(*KEY), seen_path, batch_id)
         _write_batch(new.where(F.col("reason").isNull()).select(*KEY, *FIELD_NAMES), records_path, batch_id)
         _write_batch(new.where(F.col("reason").isNotNull()).select(*KEY, "line", "reason"), quarantine_path, batch_id)
         new.unpersist()
@@ -86,7 +91,9 @@ def _start_counts(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         valid = parse_lines(batch, "line", keep=KEY).where(F.col("reason").isNull()).select(*KEY, *fields)
-        new = _new_lines(valid, f"{path.rstrip('/')}-seen", batch_id)
+        seen_path = f"{path.rstrip('/')}-seen"
+        new = _new_lines(valid, seen_path, batch_id).persist()
+        _write_batch(new.select(*KEY), seen_path, batch_id)
         _write_batch(count(new), path, batch_id)
         new.unpersist()
 
