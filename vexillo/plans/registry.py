@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vexillo import operators as ops
+from vexillo.functions import parse_lines
 from vexillo.plans.ingest import VALID_LINES_SQL, classified_lines, valid_records
 from vexillo.schema import ATTRIBUTES, COLOURS, FIELD_NAMES
 from vexillo.sources.tables import stored_once
@@ -38,20 +39,31 @@ def registry_refresh(flags: DataFrame, lines: DataFrame) -> DataFrame:
 
     A line dates from its arrival and beats an entry of the same time; then
     the greatest file and offset, or ``flag_id``, decides. Copies of a line
-    cannot change the result, so they are not removed first.
+    cannot change the result, so they are not removed first. The newest time of
+    every name is found first; only records of that time are compared whole.
     """
-    entries = flags.select(
-        "name", F.col("recorded_at").alias("as_of"), F.lit(False).alias("delivered"),
+    valid = classified_lines(lines).where("reason IS NULL").select("name", F.col("arrived_at").alias("as_of"), F.lit(True).alias("delivered"))
+    times = flags.select("name", F.col("recorded_at").alias("as_of"), F.lit(False).alias("delivered")).unionByName(valid)
+    newest = times.groupBy("name").agg(F.max("as_of").alias("as_of"), F.bool_and("delivered").alias("unknown"))
+
+    def at_newest(rows: DataFrame, name: Column, time: str) -> DataFrame:
+        # Whole records are wide, so the names' times are held in memory and the records pass by unsorted.
+        times = newest.select(F.struct("name", "as_of").alias("_newest"), "unknown").hint("shuffle_hash")
+        return rows.withColumn("_at", F.struct(name.alias("name"), F.col(time).alias("as_of"))).join(times, F.col("_at") == F.col("_newest"))
+
+    entries = at_newest(flags, F.col("name"), "recorded_at").select(
+        "name", "unknown", F.col("recorded_at").alias("as_of"), F.lit(False).alias("delivered"),
         F.lit("").alias("file"), F.col("flag_id").alias("place"), *ATTRIBUTES,
     )
-    valid = classified_lines(lines).where("reason IS NULL").select(
-        "name", F.col("arrived_at").alias("as_of"), F.lit(True).alias("delivered"),
+    latest = at_newest(lines, F.substring_index("line", ",", 1), "arrived_at")
+    latest = parse_lines(latest, "line", keep=("file", "offset", "arrived_at", "unknown")).where("reason IS NULL").select(
+        "name", "unknown", F.col("arrived_at").alias("as_of"), F.lit(True).alias("delivered"),
         "file", F.col("offset").alias("place"), *ATTRIBUTES,
     )
     record = F.struct("as_of", "delivered", "file", "place", *ATTRIBUTES)
-    newest = entries.unionByName(valid).groupBy("name").agg(F.max(record).alias("newest"), F.bool_and("delivered").alias("unknown"))
+    newest_records = entries.unionByName(latest).groupBy("name", "unknown").agg(F.max(record).alias("newest"))
     status = F.when(F.col("unknown"), "new").when(F.col("newest.delivered"), "updated").otherwise("kept")
-    return newest.select("name", status.alias("status"), "newest.as_of", *(f"newest.{c}" for c in ATTRIBUTES))
+    return newest_records.select("name", status.alias("status"), "newest.as_of", *(f"newest.{c}" for c in ATTRIBUTES))
 
 
 REGISTRY_REFRESH_SQL = f"""
