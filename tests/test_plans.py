@@ -5,6 +5,8 @@ from __future__ import annotations
 import pytest
 
 from vexillo import jobs
+from vexillo.plans import registry
+from vexillo.sources import read_flag_lines, read_flags
 
 
 def plan(df) -> str:
@@ -61,3 +63,15 @@ def test_lines_are_parsed_before_they_are_shuffled(spark, folder, job):
 def test_rows_stay_in_place_for_the_best_row_per_group(spark, folder):
     text = plan(jobs.largest_area_per_zone(spark, folder))
     assert text.rindex("Exchange hashpartitioning(") < text.index("BroadcastHashJoin")
+
+
+def test_whole_records_are_compared_only_at_the_newest_time_of_their_name(spark, data_root):
+    text = plan(registry.registry_refresh(read_flags(spark, f"{data_root}/sf0.001"), read_flag_lines(spark, f"{data_root}/sf0.001")))
+    # Plans read from the result down to the scan.
+    assert text.index("SortAggregate") < text.index("HashJoin") < text.index("HashAggregate")
+
+
+def test_lines_travel_to_their_registry_entries_as_delivered(spark, data_root):
+    text = plan(registry.lines_against_registry(read_flags(spark, f"{data_root}/sf0.001"), read_flag_lines(spark, f"{data_root}/sf0.001")))
+    # They are typed after the join that finds the entry.
+    assert text.index("Generate explode") < text.index("Join")

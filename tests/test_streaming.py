@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tests.lines import lines_table, record
 from vexillo import streaming
 from vexillo.plans import analyses, ingest
+from vexillo.streaming.jobs import _new_lines
 
 T0 = datetime.datetime(2026, 3, 1)
 
@@ -109,3 +110,21 @@ def test_silences_are_told_when_due_and_end_with_the_next_line(spark, scratch):
     assert told(frames[7:], 7) == {
         ("A", on(0), on(31)), ("B", on(0), None), ("D", on(0), on(40)), ("D", on(40), on(75)), ("X", on(31), on(76))
     }
+
+
+def test_silences_keep_one_row_per_name_and_span(spark, scratch):
+    """Invented arrivals: a name with very many lines leaves no more to keep than one with a few."""
+    _deliver([lines_table(spark, [record("A")] * 500 + [record("B")], file="f", arrived=T0)], f"{scratch}/inbox", scratch, 0)
+    out = f"{scratch}/silences"
+    streaming.start_silences(streaming.line_stream(spark, f"{scratch}/inbox"), out, f"{scratch}/checkpoint", once=True).awaitTermination()
+    assert sorted(r["name"] for r in spark.read.parquet(f"{out}-spans").collect()) == ["A", "B"]
+    assert streaming.read_silences(spark, out).count() == 0
+
+
+def test_lines_move_once_before_they_are_compared_with_stored_keys(spark, scratch):
+    lines = lines_table(spark, [record("A"), record("B")], file="f")
+    lines.limit(1).select("file", "offset").write.parquet(f"{scratch}/seen/batch_id=0")
+    new = _new_lines(lines.select("file", "offset", "line"), f"{scratch}/seen", 1)
+    plan = new._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("REPARTITION_BY_COL") == 1 and plan.count("Exchange hashpartitioning(") <= 2
+    assert [r["line"] for r in new.collect()] == [record("B")]
